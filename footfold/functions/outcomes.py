@@ -5,18 +5,14 @@ Each event type has a rule that codes the action 1 (success), 0 (failure),
 uses that event's possession team. Equality with a missing value is false and
 inequality true; when both a success and a failure condition hold, failure wins.
 
-``outcome_code`` takes a getter so the same rule serves flat DataFrame columns
-and struct fields inside higher-order array functions.
+The rules are one ``CASE`` expression, evaluated by Spark on the event rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfold.functions.parsing import same
 
 # Outcome values and type lists of the coding rules, as the feed spells them.
 BALL_RECEIPT_FAIL = ["Incomplete"]
@@ -48,46 +44,45 @@ OUTCOME_INPUTS = (
 )
 
 
-def _in(c: Column, values: list[str]) -> Column:
+def _lst(values: list[str]) -> str:
+    return "(" + ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values) + ")"
+
+
+def _in(col: str, values: list[str]) -> str:
     """Membership that is false (never null) for a missing value."""
-    return F.coalesce(c.isin(values), F.lit(False))
-
-
-def outcome_code(get: Callable[[str], Column], next_possession_team: Column) -> Column:
-    """Outcome code of one action; ``get(name)`` returns the action's field."""
-    t = get("type")
-    team = get("team")
-    pt = get("possession_team")
-    npt = next_possession_team
-    true_ = F.lit("True")
-    one, zero, neutral = F.lit(1), F.lit(0), F.lit(-1)
-    null = F.lit(None).cast("int")
-
-    gk = get("goalkeeper_outcome")
-    keeps_ball = same(team, npt)
-    return (
-        F.when(t == "Ball Receipt*", F.when(_in(get("ball_receipt_outcome"), BALL_RECEIPT_FAIL), zero).otherwise(one))
-        .when(t == "Dribble",
-              F.when(_in(get("dribble_outcome"), DRIBBLE_FAIL), zero)
-              .when(_in(get("dribble_outcome"), DRIBBLE_SUCCESS), one).otherwise(null))
-        .when(t == "Duel", F.when(_in(get("duel_outcome"), DUEL_FAIL) | ~keeps_ball, zero).otherwise(one))
-        .when(t == "Goal Keeper",
-              F.when(_in(gk, GOALKEEPER_FAIL), zero)
-              .when(_in(gk, GOALKEEPER_SUCCESS) | gk.isNull(), one).otherwise(null))
-        .when(t == "Interception",
-              F.when(_in(get("interception_outcome"), INTERCEPTION_FAIL), zero)
-              .when(_in(get("interception_outcome"), INTERCEPTION_SUCCESS), one).otherwise(null))
-        .when(t == "Pass", F.when(_in(get("pass_outcome"), PASS_FAIL), zero).otherwise(one))
-        .when(t == "Shot", F.when(_in(get("shot_outcome"), SHOT_SUCCESS), one).otherwise(zero))
-        .when(t == "Substitution",
-              F.when(_in(get("substitution_outcome"), SUBSTITUTION_FAIL), zero)
-              .when(_in(get("substitution_outcome"), SUBSTITUTION_SUCCESS), one).otherwise(null))
-        .when(t == "Block", F.when(same(get("block_deflection"), true_) | ~keeps_ball, zero).otherwise(one))
-        .when(t == "Ball Recovery",
-              F.when(same(get("ball_recovery_recovery_failure"), true_), zero).otherwise(one))
-        .when(t == "50/50", F.when(same(pt, npt) != same(team, pt), zero).otherwise(one))
-        .when(t.isin(ALWAYS_FAIL_TYPES), zero)
-        .when(t.isin(ALWAYS_SUCCESS_TYPES), one)
-        .when(t.isin(NEUTRAL_TYPES), neutral)
-        .otherwise(null)
-    )
+    return f"coalesce({col} IN {_lst(values)}, false)"
+
+
+def outcome_sql(npt: str) -> str:
+    """The coding rules as one Spark SQL expression over the event's columns.
+
+    ``npt`` is the expression for the next event's possession team.
+    """
+    keeps_ball = f"coalesce(team = {npt}, false)"
+    gk = "goalkeeper_outcome"
+    return f"""CASE
+  WHEN type = 'Ball Receipt*' THEN CASE WHEN {_in('ball_receipt_outcome', BALL_RECEIPT_FAIL)} THEN 0 ELSE 1 END
+  WHEN type = 'Dribble' THEN CASE WHEN {_in('dribble_outcome', DRIBBLE_FAIL)} THEN 0
+    WHEN {_in('dribble_outcome', DRIBBLE_SUCCESS)} THEN 1 END
+  WHEN type = 'Duel' THEN CASE WHEN {_in('duel_outcome', DUEL_FAIL)} OR NOT {keeps_ball} THEN 0 ELSE 1 END
+  WHEN type = 'Goal Keeper' THEN CASE WHEN {_in(gk, GOALKEEPER_FAIL)} THEN 0
+    WHEN {_in(gk, GOALKEEPER_SUCCESS)} OR {gk} IS NULL THEN 1 END
+  WHEN type = 'Interception' THEN CASE WHEN {_in('interception_outcome', INTERCEPTION_FAIL)} THEN 0
+    WHEN {_in('interception_outcome', INTERCEPTION_SUCCESS)} THEN 1 END
+  WHEN type = 'Pass' THEN CASE WHEN {_in('pass_outcome', PASS_FAIL)} THEN 0 ELSE 1 END
+  WHEN type = 'Shot' THEN CASE WHEN {_in('shot_outcome', SHOT_SUCCESS)} THEN 1 ELSE 0 END
+  WHEN type = 'Substitution' THEN CASE WHEN {_in('substitution_outcome', SUBSTITUTION_FAIL)} THEN 0
+    WHEN {_in('substitution_outcome', SUBSTITUTION_SUCCESS)} THEN 1 END
+  WHEN type = 'Block' THEN CASE WHEN coalesce(block_deflection = 'True', false) OR NOT {keeps_ball} THEN 0 ELSE 1 END
+  WHEN type = 'Ball Recovery' THEN CASE WHEN coalesce(ball_recovery_recovery_failure = 'True', false) THEN 0 ELSE 1 END
+  WHEN type = '50/50' THEN CASE WHEN coalesce(possession_team = {npt}, false) <> coalesce(team = possession_team, false)
+    THEN 0 ELSE 1 END
+  WHEN type IN {_lst(ALWAYS_FAIL_TYPES)} THEN 0
+  WHEN type IN {_lst(ALWAYS_SUCCESS_TYPES)} THEN 1
+  WHEN type IN {_lst(NEUTRAL_TYPES)} THEN -1
+END"""
+
+
+def outcome_code(next_possession_team: str) -> Column:
+    """Outcome code of each event row; the argument names the next possession team column."""
+    return F.expr(outcome_sql(next_possession_team)).cast("int")

@@ -201,11 +201,8 @@ def next_event(events: DataFrame) -> DataFrame:
 
 def action_outcome(events: DataFrame) -> DataFrame:
     """Outcome code of every event, reading the next event of its match."""
-    n = with_next_event(events, ["possession_team"])
-    return n.select(
-        "id",
-        outcome_code(lambda name: F.col(name), F.col("next.possession_team")).alias("outcome"),
-    )
+    n = with_next_event(events, ["possession_team"]).withColumn("_npt", F.col("next.possession_team"))
+    return n.select("id", outcome_code("_npt").alias("outcome"))
 
 
 # ---------------------------------------------------------------------------

@@ -39,42 +39,38 @@ def shot_angle(x: Column, y: Column, end_x: Column, end_y: Column) -> Column:
 
 def features_all(series: DataFrame) -> DataFrame:
     """Feature rows for every series, before dropping incomplete rows."""
-    a = F.col("actions")
-    shot = F.get(a, SLOTS - 1)
-    cols: list[Column] = []
+    shot = f"get(actions, {SLOTS - 1})"
+    exprs = []
     for i in range(BUILDUP_SLOTS):
-        s = F.get(a, i)
-        cols += [
-            same(s["team"], shot["team"]).cast("int").alias(f"team_{i}"),
-            s["location_x"].alias(f"location_x_{i}"),
-            s["location_y"].alias(f"location_y_{i}"),
-            s["end_location_x"].alias(f"end_location_x_{i}"),
-            s["end_location_y"].alias(f"end_location_y_{i}"),
-            s["type"].alias(f"type_{i}"),
-            s["outcome"].cast("int").alias(f"outcome_{i}"),
+        s = f"get(actions, {i})"
+        exprs += [
+            f"CAST(coalesce({s}.team = {shot}.team, false) AS INT) AS team_{i}",
+            f"{s}.location_x AS location_x_{i}",
+            f"{s}.location_y AS location_y_{i}",
+            f"{s}.end_location_x AS end_location_x_{i}",
+            f"{s}.end_location_y AS end_location_y_{i}",
+            f"{s}.type AS type_{i}",
+            f"CAST({s}.outcome AS INT) AS outcome_{i}",
         ]
-    cols += [
-        F.lit(1).alias("team_10"),
-        shot["location_x"].alias("location_x_10"),
-        shot["location_y"].alias("location_y_10"),
-        shot_angle(shot["location_x"], shot["location_y"], shot["end_location_x"], shot["end_location_y"]).alias(
-            "shot_angle"
-        ),
+    exprs += [
+        "1 AS team_10",
+        f"{shot}.location_x AS location_x_10",
+        f"{shot}.location_y AS location_y_10",
+        f"atan2({shot}.end_location_y - {shot}.location_y, {shot}.end_location_x - {shot}.location_x) AS shot_angle",
+        f"CAST({shot}.outcome AS INT) AS label",
     ]
-    return series.select(*KEYS, *cols, shot["outcome"].cast("int").alias("label"))
+    return series.selectExpr(*KEYS, *exprs)
 
 
 def complete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with no null (or NaN) among ``columns`` (default: the 74 features and the label)."""
     columns = columns or FEATURES + ["label"]
     types = dict(df.dtypes)
-    cond = F.lit(True)
+    parts = []
     for c in columns:
-        ok = F.col(c).isNotNull()
-        if types[c] in ("double", "float"):
-            ok = ok & ~F.isnan(F.col(c))
-        cond = cond & ok
-    return df.where(cond)
+        q = "`" + c + "`"
+        parts.append(f"{q} IS NOT NULL" + (f" AND NOT isnan({q})" if types[c] in ("double", "float") else ""))
+    return df.where(F.expr(" AND ".join(parts)))
 
 
 def feature_table(series: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def shot_windows(events: DataFrame, look_back: int = LOOK_BACK, block: int = BLO
     ev = ev.withColumn("_own", own).withColumn("_blk", F.explode(blocks))
     w = Window.partitionBy("match_id", "_blk").orderBy("index")
     ev = ev.withColumn("_npt", F.lead("possession_team").over(w))
-    ev = ev.withColumn("outcome", outcome_code(F.col, F.col("_npt")).cast("int"))
+    ev = ev.withColumn("outcome", outcome_code("_npt"))
     item = F.struct(*[F.col(c) for c in CONTEXT_FIELDS])
     ev = ev.withColumn("ctx", F.collect_list(item).over(w.rangeBetween(-look_back, 0)))
     shots = ev.where(is_anchor(look_back) & (F.col("_own") == F.col("_blk")))
@@ -107,29 +107,19 @@ def action_series(events: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
     shooting team's direction of play.
     """
     full = complete_windows(shot_windows(events, look_back), look_back + 1)
-
-    def action(a: Column) -> Column:
-        flip = ~same(a["team"], F.col("shot_team"))
-
-        def fx(v: Column) -> Column:
-            return F.when(flip, F.lit(PITCH_LENGTH) - v).otherwise(v)
-
-        def fy(v: Column) -> Column:
-            return F.when(flip, F.lit(PITCH_WIDTH) - v).otherwise(v)
-
-        return F.struct(
-            a["index"].alias("index"),
-            a["team"].alias("team"),
-            a["player"].alias("player"),
-            a["type"].alias("type"),
-            fx(a["location_x"]).alias("location_x"),
-            fy(a["location_y"]).alias("location_y"),
-            fx(a["end_location_x"]).alias("end_location_x"),
-            fy(a["end_location_y"]).alias("end_location_y"),
-            a["outcome"].alias("outcome"),
-        )
-
-    return full.select("shot_id", "match_id", "season", "xg", F.transform("ctx", action).alias("actions"))
+    same_team = "coalesce(a.team = shot_team, false)"
+    fields = ", ".join(
+        [
+            "'index', a.index", "'team', a.team", "'player', a.player", "'type', a.type",
+            f"'location_x', IF({same_team}, a.location_x, {PITCH_LENGTH} - a.location_x)",
+            f"'location_y', IF({same_team}, a.location_y, {PITCH_WIDTH} - a.location_y)",
+            f"'end_location_x', IF({same_team}, a.end_location_x, {PITCH_LENGTH} - a.end_location_x)",
+            f"'end_location_y', IF({same_team}, a.end_location_y, {PITCH_WIDTH} - a.end_location_y)",
+            "'outcome', a.outcome",
+        ]
+    )
+    actions = F.expr(f"transform(ctx, a -> named_struct({fields}))")
+    return full.select("shot_id", "match_id", "season", "xg", actions.alias("actions"))
 
 
 def series_wide(series: DataFrame, slots: int = SLOTS) -> DataFrame:

@@ -109,28 +109,43 @@ def load_goal_model(spark: SparkSession, base: str) -> TreeModel:
 # Scoring as column expressions.
 
 
-def _goes_left(node: Node) -> Column:
-    v = F.col(node.feature)
+def _sql_str(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _goes_left_sql(node: Node) -> str:
+    col = "`" + node.feature.replace("`", "``") + "`"
     if node.categories is not None:
-        test = F.coalesce(v.isin(list(node.categories)), F.lit(False))
+        test = f"coalesce({col} IN ({', '.join(_sql_str(c) for c in node.categories)}), false)" if node.categories else "false"
     else:
-        test = F.coalesce(v <= F.lit(node.threshold), F.lit(False))
-    return F.when(v.isNull(), F.lit(node.missing_left)).otherwise(test)
+        test = f"coalesce({col} <= CAST({float(node.threshold)!r} AS DOUBLE), false)"
+    return f"CASE WHEN {col} IS NULL THEN {'true' if node.missing_left else 'false'} ELSE {test} END"
 
 
-def _tree_expr(tree: Tree, node_id: int = 0) -> Column:
+def _tree_sql(tree: Tree, node_id: int = 0) -> str:
     node = tree.nodes[node_id]
     if node.feature is None:
-        return F.lit(float(node.value))
-    return F.when(_goes_left(node), _tree_expr(tree, node.left)).otherwise(_tree_expr(tree, node.right))
+        return f"CAST({float(node.value)!r} AS DOUBLE)"
+    return (
+        f"CASE WHEN {_goes_left_sql(node)} THEN {_tree_sql(tree, node.left)} "
+        f"ELSE {_tree_sql(tree, node.right)} END"
+    )
+
+
+def margin_sql(model: TreeModel) -> str:
+    """Sum of all trees' leaf values (log-odds) as one SQL expression."""
+    if not model.trees:
+        return "CAST(0.0 AS DOUBLE)"
+    return " + ".join(f"({_tree_sql(t)})" for t in model.trees)
 
 
 def margin_expr(model: TreeModel) -> Column:
-    """Sum of all trees' leaf values (log-odds) as one expression."""
-    total = F.lit(0.0)
-    for t in model.trees:
-        total = total + _tree_expr(t)
-    return total
+    """The model as one native expression: nested CASE WHEN per tree, summed.
+
+    Built as SQL text and parsed once, which keeps plan construction cheap
+    for ensembles with many nodes.
+    """
+    return F.expr(margin_sql(model))
 
 
 def probability_expr(margin: Column) -> Column:
