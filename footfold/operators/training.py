@@ -13,14 +13,17 @@ metrics and small parameter maps reach the driver.
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfold.operators.features import (
@@ -43,6 +46,9 @@ from footfold.operators.prep import (
     stratified_folds,
 )
 from footfold.operators.series import series_of
+from footfold.plans.storage import cut_lineage
+
+LOG = logging.getLogger(__name__)
 
 GOAL_STEP = 0.01
 BUILDUP_STEP = 0.1
@@ -161,7 +167,7 @@ def cross_validate(
 ) -> DataFrame:
     """Per-fold metric of a goal model trained on the other folds, plus their mean (fold null)."""
     spark = train.sparkSession
-    folded = stratified_folds(train, k=k, seed=seed)
+    folded = train if "fold" in train.columns else cut_lineage(spark, stratified_folds(train, k=k, seed=seed))
     rows = []
     for fold in range(k):
         fit = _fit_rows(folded.where(F.col("fold") != fold).drop("fold"), oversampled, pos_weight, seed)
@@ -223,10 +229,11 @@ def param_search(train: DataFrame, n_trials: int, seed: int = SEED, metric: str
     those settings are recorded with the trial.
     """
     spark = train.sparkSession
+    folded = cut_lineage(spark, stratified_folds(train, k=5, seed=seed))
     out = []
     for trial, point in enumerate(sample_space(GOAL_SPACE, n_trials, seed)):
         cv = cross_validate(
-            train, metric=metric, max_iter=int(point["num_rounds"]), depth=tree_depth(point),
+            folded, metric=metric, max_iter=int(point["num_rounds"]), depth=tree_depth(point),
             pos_weight=float(point["pos_weight"]), seed=seed,
         )
         value = cv.where(F.col("fold").isNull()).collect()[0]["metric"]
@@ -237,42 +244,44 @@ def param_search(train: DataFrame, n_trials: int, seed: int = SEED, metric: str
 def best_trials(trials: DataFrame, k: int = 5) -> DataFrame:
     """Top k trials by value (nulls last), ties by smaller trial, ranked from 1."""
     ordered = trials.orderBy(F.col("value").desc_nulls_last(), F.col("trial").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("value").desc_nulls_last(), F.col("trial").asc())
     return ordered.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "trial", "params", "value")
 
 
 def stacked_model(
-    meta: DataFrame, folds: int = 10, c_values: list[float] | None = None, threshold: float = 0.25, seed: int = 42
+    meta: DataFrame,
+    folds: int = 10,
+    c_values: list[float] | None = None,
+    threshold: float = 0.25,
+    seed: int = 42,
+    parallelism: int = 8,
 ) -> tuple[float, DataFrame, DataFrame]:
     """Logistic regression on meta features; C chosen by mean AUC over folds of the small part.
 
-    Fit on the small part of the holdout split, tested on the large part.
+    The small part of the holdout split is written once with its fold numbers;
+    one ``CrossValidator`` then fits every (C, fold) pair, several at a time,
+    and scores each held-out fold by exact AUC. C maps to Spark's penalty as
+    ``regParam = 1 / (C * n)`` because Spark averages the loss over rows.
     Returns (chosen C, per-row predictions on the large part, test F1 row).
     """
+    spark = meta.sparkSession
     c_values = c_values or [float(c) for c in range(1, 20)]
-    parts = holdout_split(meta, seed=seed)
-    small = parts.where(F.col("part") == "small").withColumn("features", array_to_vector("meta"))
-    large = parts.where(F.col("part") == "large").withColumn("features", array_to_vector("meta"))
+    parts = cut_lineage(spark, holdout_split(meta, seed=seed).withColumn("features", array_to_vector("meta")))
+    small = parts.where(F.col("part") == "small")
+    large = parts.where(F.col("part") == "large")
     n = max(small.count(), 1)
-    folded = stratified_folds(small.select("shot_id", "label", "features"), k=folds, seed=seed)
-    best_c, best_auc = c_values[0], -1.0
-    for c in c_values:
-        aucs = []
-        for f in range(folds):
-            lr = LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False)
-            fit = folded.where(F.col("fold") != f)
-            if fit.select("label").distinct().count() < 2:
-                continue
-            s = positive_probability(lr.fit(fit).transform(folded.where(F.col("fold") == f)))
-            r = roc_auc(s.withColumn("split", F.lit("fold"))).collect()
-            if r and r[0]["auc"] is not None:
-                aucs.append(r[0]["auc"])
-        mean = sum(aucs) / len(aucs) if aucs else -1.0
-        if mean > best_auc:
-            best_c, best_auc = c, mean
-    final = LogisticRegression(regParam=1.0 / (best_c * n), elasticNetParam=0.0, standardization=False).fit(small)
+    folded = cut_lineage(spark, stratified_folds(small.select("shot_id", "label", "features"), k=folds, seed=seed))
+    lr = LogisticRegression(elasticNetParam=0.0, standardization=False)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in c_values]).build()
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    cv = CrossValidator(
+        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds,
+        parallelism=parallelism, seed=seed,
+    )
+    fitted = cv.fit(folded)
+    best = max(range(len(c_values)), key=lambda i: (fitted.avgMetrics[i], -i))
+    best_c = c_values[best]
+    final = fitted.bestModel
     pred = positive_probability(final.transform(large)).select(
         "shot_id", "label", "probability", (F.col("probability") >= F.lit(threshold)).cast("int").alias("predicted")
     )
@@ -285,7 +294,8 @@ def stacked_model(
 
 
 def _features(spark: SparkSession, base: str) -> DataFrame:
-    return feature_table(series_of(spark, base))
+    """The feature table, written once so every fit re-reads it instead of the raw events."""
+    return cut_lineage(spark, feature_table(series_of(spark, base)))
 
 
 def run_goal_model(spark: SparkSession, base: str) -> DataFrame:
@@ -337,11 +347,17 @@ def run_best_trials(spark: SparkSession, base: str, n_trials: int = 2) -> DataFr
 
 
 def run_stacked_model(spark: SparkSession, base: str) -> DataFrame:
-    """Logistic stacking of the two ensemble probabilities, deciding goals at 0.25."""
+    """Logistic stacking of the two ensemble probabilities, deciding goals at 0.25.
+
+    The chosen C and the F1 on the large part are logged as job steps.
+    """
     from footfold.operators.ensembles import meta_features, scores_of
 
     c, pred, f1 = stacked_model(meta_features(scores_of(spark, base)))
-    return pred.select("shot_id", "probability", "predicted").withColumn("chosen_c", F.lit(c))
+    LOG.info("stacked model: chosen C = %s", c)
+    for row in f1.collect():
+        LOG.info("stacked model: test F1 = %s (all-positive baseline %s)", row["f1"], row["baseline_f1"])
+    return pred.select("shot_id", "probability", "predicted")
 
 
 __all__ = [
