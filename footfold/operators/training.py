@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
@@ -155,6 +156,31 @@ def sequence_model(
     return model, Encoder({}, bounds), scored
 
 
+def _fold_metric(
+    folded: DataFrame, fold: int, metric: str, max_iter: int, depth: int, oversampled: bool,
+    pos_weight: float | None, seed: int,
+) -> tuple[int, float | None, int]:
+    """Fit on every fold but ``fold`` (oversampled there only) and score ``fold``."""
+    fit = _fit_rows(folded.where(F.col("fold") != fold).drop("fold"), oversampled, pos_weight, seed)
+    held = folded.where(F.col("fold") == fold)
+    pipe = tree_pipeline(NUMERIC, CATEGORICAL, GOAL_STEP, max_iter, depth, seed, "weight" if pos_weight else None)
+    scored = positive_probability(pipe.fit(fit).transform(held)).withColumn("split", F.lit("fold"))
+    if metric == "auc":
+        r = roc_auc(scored).collect()
+        value = r[0]["auc"] if r else None
+    else:
+        r = f1_scores(scored).collect()
+        value = r[0]["f1"] if r else None
+    return fold, value, held.count()
+
+
+def _summarise(rows: list[tuple[int, float | None, int]]) -> list[tuple[int | None, float | None, int]]:
+    rows = sorted(rows)
+    vals = [v for _, v, _ in rows if v is not None]
+    mean = sum(vals) / len(vals) if vals else None
+    return rows + [(None, mean, sum(n for _, _, n in rows))]
+
+
 def cross_validate(
     train: DataFrame,
     metric: str = "auc",
@@ -164,27 +190,22 @@ def cross_validate(
     oversampled: bool = False,
     pos_weight: float | None = None,
     seed: int = SEED,
+    parallelism: int = 5,
 ) -> DataFrame:
-    """Per-fold metric of a goal model trained on the other folds, plus their mean (fold null)."""
+    """Per-fold metric of a goal model trained on the other folds, plus their mean (fold null).
+
+    The fold table is written once; the k fits are independent Spark jobs and
+    run concurrently from a small thread pool, as ``CrossValidator`` does.
+    """
     spark = train.sparkSession
     folded = train if "fold" in train.columns else cut_lineage(spark, stratified_folds(train, k=k, seed=seed))
-    rows = []
-    for fold in range(k):
-        fit = _fit_rows(folded.where(F.col("fold") != fold).drop("fold"), oversampled, pos_weight, seed)
-        held = folded.where(F.col("fold") == fold)
-        pipe = tree_pipeline(NUMERIC, CATEGORICAL, GOAL_STEP, max_iter, depth, seed, "weight" if pos_weight else None)
-        scored = positive_probability(pipe.fit(fit).transform(held)).withColumn("split", F.lit("fold"))
-        if metric == "auc":
-            r = roc_auc(scored).collect()
-            value = r[0]["auc"] if r else None
-        else:
-            r = f1_scores(scored).collect()
-            value = r[0]["f1"] if r else None
-        rows.append((fold, value, held.count()))
-    vals = [v for _, v, _ in rows if v is not None]
-    mean = sum(vals) / len(vals) if vals else None
-    rows.append((None, mean, sum(n for _, _, n in rows)))
-    return spark.createDataFrame(rows, "fold int, metric double, n_rows bigint")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(
+            pool.map(
+                lambda f: _fold_metric(folded, f, metric, max_iter, depth, oversampled, pos_weight, seed), range(k)
+            )
+        )
+    return spark.createDataFrame(_summarise(rows), "fold int, metric double, n_rows bigint")
 
 
 # Search space of the goal model.
@@ -221,23 +242,34 @@ def tree_depth(point: dict) -> int:
     return max(1, min(int(point["max_depth"]), math.ceil(math.log2(point["num_leaves"]))))
 
 
-def param_search(train: DataFrame, n_trials: int, seed: int = SEED, metric: str = "auc") -> DataFrame:
-    """Seeded sample of the goal model space, each point scored by 5-fold cross-validation.
+def param_search(
+    train: DataFrame, n_trials: int, seed: int = SEED, metric: str = "auc", k: int = 5, parallelism: int = 8
+) -> DataFrame:
+    """Seeded sample of the goal model space, each point scored by k-fold cross-validation.
 
     Rounds map to boosting iterations, the leaf cap to a tree depth and the
     positive weight to row weights. Spark's trees have no L1/L2 leaf penalty;
-    those settings are recorded with the trial.
+    those settings are recorded with the trial. All (trial, fold) fits are
+    independent and share one written fold table, so they run concurrently.
     """
     spark = train.sparkSession
-    folded = cut_lineage(spark, stratified_folds(train, k=5, seed=seed))
-    out = []
-    for trial, point in enumerate(sample_space(GOAL_SPACE, n_trials, seed)):
-        cv = cross_validate(
-            folded, metric=metric, max_iter=int(point["num_rounds"]), depth=tree_depth(point),
-            pos_weight=float(point["pos_weight"]), seed=seed,
+    folded = cut_lineage(spark, stratified_folds(train, k=k, seed=seed))
+    points = sample_space(GOAL_SPACE, n_trials, seed)
+
+    def run(job: tuple[int, int]) -> tuple[int, tuple[int, float | None, int]]:
+        trial, fold = job
+        point = points[trial]
+        return trial, _fold_metric(
+            folded, fold, metric, int(point["num_rounds"]), tree_depth(point), False, float(point["pos_weight"]), seed
         )
-        value = cv.where(F.col("fold").isNull()).collect()[0]["metric"]
-        out.append((trial, {k: str(v) for k, v in point.items()}, value))
+
+    jobs = [(t, f) for t in range(len(points)) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, jobs))
+    out = []
+    for trial, point in enumerate(points):
+        summary = _summarise([r for t, r in results if t == trial])
+        out.append((trial, {key: str(v) for key, v in point.items()}, summary[-1][1]))
     return spark.createDataFrame(out, "trial int, params map<string,string>, value double")
 
 
