@@ -75,7 +75,8 @@ def stack(df: DataFrame, columns: list[str], key: str = "shot_id") -> DataFrame:
 
 def fit_categories(fit_rows: DataFrame, columns: list[str] = CATEGORICAL) -> dict[str, list[str]]:
     """Distinct non-null values per column, in byte order."""
-    d = stack(fit_rows, columns).where(F.col("value").isNotNull()).select("feature", "value").distinct()
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
+    d = fit_rows.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
     n = d.count()
     if n > MAX_CATEGORIES:
         raise ValueError(f"{n} categories exceed {MAX_CATEGORIES}")
