@@ -21,6 +21,7 @@ from footfold.operators.valuation import valuation
 
 STYLES = 3
 SEED = 24
+RESTARTS = 5
 
 # Profile fields by kind: the group's type and side are categories, the rest numbers.
 PROFILE_CATEGORICAL = [f"{f}_{r}" for r in range(1, TOP_GROUPS + 1) for f in ("type", "is_offensive")]
@@ -43,8 +44,16 @@ def encoded_profiles(profiles: DataFrame, enc: Encoder | None = None) -> tuple[E
     return enc, rows.select("player", array_to_vector(vec).alias("features"))
 
 
-def fit_styles(encoded: DataFrame, k: int = STYLES, seed: int = SEED, max_iter: int = 100) -> GaussianMixtureModel:
-    return GaussianMixture(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(encoded)
+def fit_styles(
+    encoded: DataFrame, k: int = STYLES, seed: int = SEED, max_iter: int = 100, restarts: int = RESTARTS
+) -> GaussianMixtureModel:
+    """The best of ``restarts`` seeded EM runs by log-likelihood (EM only finds a local optimum)."""
+    best = None
+    for r in range(restarts):
+        model = GaussianMixture(k=k, seed=seed + r, maxIter=max_iter, featuresCol="features").fit(encoded)
+        if best is None or model.summary.logLikelihood > best.summary.logLikelihood:
+            best = model
+    return best
 
 
 def assign_styles(model: GaussianMixtureModel, encoded: DataFrame) -> DataFrame:
