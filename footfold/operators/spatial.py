@@ -90,24 +90,40 @@ def full_grid(keys: DataFrame, key: str, nx: int = GRID, ny: int = GRID) -> Data
     )
 
 
+def cell_totals(df: DataFrame, key: str, value: str, nx: int = GRID, ny: int = GRID) -> DataFrame:
+    """One pass over the rows: per (key, bin_x, bin_y) the point count and the value sum and count.
+
+    Points off the pitch keep null bins, so the per-key value mean still sees
+    every row while the grid counts only points on the pitch. Spark combines
+    these sums map-side, and everything downstream reads this small table.
+    """
+    on = on_pitch(F.col("location_x"), F.col("location_y"))
+    binned = df.where(F.col(key).isNotNull()).select(
+        key,
+        F.col(value).alias("_v"),
+        F.when(on, bin_index(F.col("location_x"), PITCH_LENGTH, nx)).alias("bin_x"),
+        F.when(on, bin_index(F.col("location_y"), PITCH_WIDTH, ny)).alias("bin_y"),
+    )
+    return binned.groupBy(key, "bin_x", "bin_y").agg(
+        F.count("*").alias("n"), F.sum("_v").alias("_sum"), F.count("_v").alias("_cnt")
+    )
+
+
 def heatmap(spark: SparkSession, df: DataFrame, key: str, value: str, mean_name: str) -> DataFrame:
     """All cells per key: count, smoothed count and the key's mean value."""
-    d = df.where(F.col(key).isNotNull())
-    bins = pitch_bins(d, key)
+    cells = cell_totals(df, key, value)
+    bins = cells.where(F.col("bin_x").isNotNull()).select(key, "bin_x", "bin_y", "n")
     smooth = gaussian_smooth(spark, bins, key)
-    means = d.groupBy(key).agg(F.avg(value).alias(mean_name))
-    grid = full_grid(means.select(key), key)
-    out = (
-        grid.join(bins, [key, "bin_x", "bin_y"], "left")
-        .join(smooth, [key, "bin_x", "bin_y"], "left")
-        .join(means, [key], "inner")
-    )
-    return out.select(
-        key, "bin_x", "bin_y",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.col("smooth"), F.lit(0.0)).alias("smooth"),
-        mean_name,
+    means = cells.groupBy(key).agg(F.try_divide(F.sum("_sum"), F.sum("_cnt")).alias(mean_name))
+    # Every cell of every key, then the counts and smoothed values laid over it:
+    # one union and one aggregation instead of three joins on the cell key.
+    grid = full_grid(means.select(key), key).select(key, "bin_x", "bin_y", F.lit(0).cast("bigint").alias("n"),
+                                                     F.lit(0.0).alias("smooth"))
+    laid = grid.unionByName(bins.select(key, "bin_x", "bin_y", "n", F.lit(0.0).alias("smooth"))).unionByName(
+        smooth.select(key, "bin_x", "bin_y", F.lit(0).cast("bigint").alias("n"), "smooth")
     )
+    out = laid.groupBy(key, "bin_x", "bin_y").agg(F.sum("n").alias("n"), F.sum("smooth").alias("smooth"))
+    return out.join(means, [key], "inner").select(key, "bin_x", "bin_y", "n", "smooth", mean_name)
 
 
 def value_heatmap(actor: DataFrame, nx: int = GRID, ny: int = GRID) -> DataFrame:

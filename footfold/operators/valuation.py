@@ -115,11 +115,26 @@ def actor_frame(valued: DataFrame) -> DataFrame:
     )
 
 
-def valuation(spark: SparkSession, base: str, model: TreeModel | None = None) -> Valuation:
+def valuation(spark: SparkSession, base: str, model: TreeModel | None = None, materialise: bool = True) -> Valuation:
+    """The valuation tables of the feed in ``base``.
+
+    With ``materialise`` (the default) the two expensive stage outputs, the
+    action series and the SHAP attributions, are written once to the
+    checkpoint folder. Every view downstream (scores, valued actions, the
+    player and pitch tables built on them) then re-reads those files instead of
+    recomputing events and tree SHAP per branch, and a lost executor costs a
+    re-read, not a recompute.
+    """
+    from footfold.plans.storage import cut_lineage
+
     series = series_of(spark, base)
+    if materialise:
+        series = cut_lineage(spark, series)
     features = feature_table(series)
     model = model or load_goal_model(spark, base)
     att = feature_shap_arrays(features, model)
+    if materialise:
+        att = cut_lineage(spark, att)
     scored = scored_series(series, features, att)
     valued = valued_actions(series, scored)
     return Valuation(series, features, model, att, scored, valued)
