@@ -217,7 +217,7 @@ SEQUENCE_COORDINATES = [c for c in COORDINATES if not c.endswith("_10")]
 # Queries over the feed tables.
 
 
-def _split_features(spark: SparkSession, base: str) -> DataFrame:
+def split_features(spark: SparkSession, base: str) -> DataFrame:
     return season_split(feature_table(series_of(spark, base)))
 
 
@@ -229,7 +229,7 @@ def _store(spark: SparkSession, enc: Encoder, name: str) -> None:
 
 def run_category_index(spark: SparkSession, base: str) -> DataFrame:
     """Index of each categorical feature value among the categories of the train rows."""
-    rows = _split_features(spark, base)
+    rows = split_features(spark, base)
     cats = fit_categories(rows.where(F.col("split") == "train"))
     idx = rows.select(
         "shot_id",
@@ -247,7 +247,7 @@ def run_category_index(spark: SparkSession, base: str) -> DataFrame:
 
 def run_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """One-hot vector of the ten type columns, categories fitted on train rows."""
-    rows = _split_features(spark, base)
+    rows = split_features(spark, base)
     cats = fit_categories(rows.where(F.col("split") == "train"))
     size = sum(len(v) for v in cats.values())
     return rows.select("shot_id", one_hot_expr(CATEGORICAL, cats).alias("one_hot"), F.lit(size).alias("size"))
@@ -255,7 +255,7 @@ def run_one_hot(spark: SparkSession, base: str) -> DataFrame:
 
 def run_minmax_scale(spark: SparkSession, base: str) -> DataFrame:
     """The 42 coordinate features scaled by bounds of the train rows (stored), long form."""
-    rows = _split_features(spark, base)
+    rows = split_features(spark, base)
     bounds = fit_bounds(rows.where(F.col("split") == "train"), COORDINATES)
     _store(spark, Encoder({}, bounds), "minmax_bounds")
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), scaled(c, bounds[c]).alias("value")) for c in COORDINATES])
@@ -264,7 +264,7 @@ def run_minmax_scale(spark: SparkSession, base: str) -> DataFrame:
 
 def run_encode_scale(spark: SparkSession, base: str) -> DataFrame:
     """One vector per row: 64 scaled numeric features then the one-hot types; fitted on train rows."""
-    rows = _split_features(spark, base)
+    rows = split_features(spark, base)
     enc = fit_encoder(rows.where(F.col("split") == "train"))
     _store(spark, enc, "encoder")
     return rows.select("shot_id", encode(rows, enc).alias("vector"))
@@ -272,7 +272,7 @@ def run_encode_scale(spark: SparkSession, base: str) -> DataFrame:
 
 def run_oversample(spark: SparkSession, base: str) -> DataFrame:
     """Per label after balancing the train rows: rows and distinct shots."""
-    train = _split_features(spark, base).where(F.col("split") == "train").select("shot_id", "label")
+    train = split_features(spark, base).where(F.col("split") == "train").select("shot_id", "label")
     bal = oversample(train)
     return bal.groupBy("label").agg(F.count("*").alias("rows"), F.countDistinct("shot_id").alias("distinct_shots"))
 
@@ -285,13 +285,13 @@ def run_class_weight(spark: SparkSession, base: str, w: float = 1.0) -> DataFram
 
 def run_stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     """Five class-balanced folds over the train rows (seeded shuffle)."""
-    train = _split_features(spark, base).where(F.col("split") == "train").select("shot_id", "label")
+    train = split_features(spark, base).where(F.col("split") == "train").select("shot_id", "label")
     return stratified_folds(train).select("shot_id", "label", "fold")
 
 
 def run_ordered_folds(spark: SparkSession, base: str) -> DataFrame:
     """Five contiguous folds over the train rows in shot_id order."""
-    train = _split_features(spark, base).where(F.col("split") == "train").select("shot_id")
+    train = split_features(spark, base).where(F.col("split") == "train").select("shot_id")
     return ordered_folds(train).select("shot_id", "fold")
 
 
