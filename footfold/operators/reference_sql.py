@@ -157,6 +157,10 @@ ctx AS (
 SHOT_CONTEXT_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}
 SELECT shot_id, match_id, "index", id, type, team, player, location_x, location_y FROM ctx"""
 
+# Shot-context rows in export order.
+ORDERED_CONTEXT_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}
+SELECT match_id, shot_id, "index", id FROM ctx ORDER BY match_id, shot_id, "index", id"""
+
 SEASON_SHOT_CONTEXT_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}
 SELECT shot_id, match_id, "index", id, type FROM ctx WHERE season = '2019/2020'"""
 
