@@ -131,3 +131,16 @@ def test_goal_model_scores_every_feature_row(spark, sf001):
     for sid, split in zip(p["shot_id"], p["split"]):
         want = "train" if seasons[sid] in TRAIN_SEASONS else "test" if seasons[sid] in TEST_SEASONS else None
         assert split == want
+
+
+def test_cross_validate_folds_and_mean(spark, sf001):
+    train = training.with_split(training._features(spark, sf001)).where(F.col("split") == "train")
+    n = train.count()
+    cv = training.cross_validate(train, metric="f1", max_iter=3, oversampled=True).toPandas()
+    folds = cv[cv["fold"].notna()].sort_values("fold")
+    assert list(folds["fold"].astype(int)) == [0, 1, 2, 3, 4]
+    assert int(folds["n_rows"].sum()) == n
+    assert folds["n_rows"].max() - folds["n_rows"].min() <= 2
+    mean = cv[cv["fold"].isna()]
+    assert len(mean) == 1 and int(mean["n_rows"].iloc[0]) == n
+    assert abs(mean["metric"].iloc[0] - folds["metric"].dropna().mean()) < 1e-12
