@@ -235,6 +235,19 @@ feat AS (
 FEATURE_TABLE_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}
 SELECT * FROM feat"""
 
+# Slot flags: 1 where the slot's team is the shooting team.
+TEAM_FLAGS_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}
+SELECT shot_id, list(CASE WHEN COALESCE(team = shot_team, false) THEN 1 ELSE 0 END ORDER BY slot) AS flags
+FROM coded GROUP BY shot_id"""
+
+# Feature rows without the shot's own point, team flag and angle.
+BUILDUP_FEATURES_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}
+SELECT * EXCLUDE (location_x_10, location_y_10, team_10, shot_angle) FROM feat"""
+
+# Key plus every feature-table column whose name contains 'location_x'.
+COLUMNS_LIKE_LOCATION_X_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}
+SELECT shot_id, COLUMNS('location_x') FROM feat"""
+
 SHOT_ANGLE_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}
 SELECT shot_id, shot_angle FROM feat_all"""
 
