@@ -105,6 +105,20 @@ SELECT id, match_id, season, "index", period, minute, second, clock_ms, type, te
   location_x, location_y, end_location_x, end_location_y, xg
 FROM ev"""
 
+# Seasons, teams, players and team rosters, each with the earliest (match_id, index) showing it.
+DISTINCT_VALUES_SQL = f"""WITH {EVENTS_CTE},
+kinds AS (
+  SELECT 'season' AS kind, CAST(NULL AS VARCHAR) AS team, season AS value, match_id, "index" FROM ev
+  UNION ALL SELECT 'team', NULL, team, match_id, "index" FROM ev
+  UNION ALL SELECT 'player', NULL, player, match_id, "index" FROM ev
+  UNION ALL SELECT 'team_player', team, player, match_id, "index" FROM ev WHERE team IS NOT NULL
+)
+SELECT kind, team, value,
+  arg_min(match_id, (match_id, "index")) AS first_match_id,
+  CAST(arg_min("index", (match_id, "index")) AS INTEGER) AS first_index
+FROM kinds WHERE value IS NOT NULL AND match_id IS NOT NULL AND "index" IS NOT NULL
+GROUP BY kind, team, value"""
+
 # Successor of each event: smallest greater index in the match, smallest id among ties.
 NEXT_CTE = """
 reps AS (
