@@ -321,3 +321,50 @@ LAST_NAME_SQL = """SELECT player_id,
        WHEN strpos(player_name, ' ') = 0 THEN player_name
        ELSE regexp_extract(player_name, '([^ ]*)$', 1) END AS last_name
 FROM players"""
+
+
+# Frozen ensemble walked row by row: every feature row starts at node 0 of every
+# tree and follows the split rules down to a leaf; the margin sums the leaves.
+_FEATURE_LONG = "\n  UNION ALL ".join(
+    f"SELECT shot_id, '{c}' AS feature, TRY_CAST({c} AS DOUBLE) AS num, CAST({c} AS VARCHAR) AS txt FROM feat"
+    for c in _FEATURE_NAMES
+)
+
+SCORE_CTE = f"""
+nodes AS (
+  SELECT * FROM goal_model_nodes QUALIFY row_number() OVER (PARTITION BY tree_id, node_id) = 1
+),
+vals AS (
+  {_FEATURE_LONG}
+),
+walk AS (
+  WITH RECURSIVE w(shot_id, tree_id, node_id) AS (
+    SELECT f.shot_id, t.tree_id, 0 FROM feat f, (SELECT DISTINCT tree_id FROM nodes) t
+    UNION ALL
+    SELECT w.shot_id, w.tree_id,
+      CASE WHEN (CASE
+          WHEN v.txt IS NULL THEN n.missing_goes_left
+          WHEN n.categories IS NOT NULL THEN list_contains(n.categories, v.txt)
+          ELSE v.num <= n.threshold END) THEN n.left_child ELSE n.right_child END
+    FROM w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+    LEFT JOIN vals v ON v.shot_id = w.shot_id AND v.feature = n.feature
+    WHERE n.feature IS NOT NULL
+  )
+  SELECT * FROM w
+),
+scores AS (
+  SELECT w.shot_id, sum(n.leaf_value) AS margin, 1 / (1 + exp(-sum(n.leaf_value))) AS probability
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL GROUP BY w.shot_id
+)"""
+
+SCORE_SERIES_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}, {SCORE_CTE}
+SELECT shot_id, margin, probability FROM scores"""
+
+# Predicted goal at the default threshold 0.5 (equality counts as a goal).
+THRESHOLD_LABEL_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}, {SCORE_CTE}
+SELECT shot_id, CAST(probability >= 0.5 AS INTEGER) AS predicted FROM scores"""
+
+# Every wide series with its probability; series without a feature row get null.
+ATTACH_SCORES_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}, {SCORE_CTE}
+SELECT wide.shot_id, wide.match_id, scores.probability FROM wide LEFT JOIN scores ON scores.shot_id = wide.shot_id"""

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -98,7 +98,34 @@ def model_from_nodes(nodes: DataFrame) -> TreeModel:
             value=r["leaf_value"],
             cover=float(r["cover"]),
         )
-    return TreeModel([Tree(t, trees[t]) for t in sorted(trees)])
+    return TreeModel([Tree(t, _repaired(trees[t])) for t in sorted(trees)])
+
+
+def _repaired(nodes: dict[int, Node]) -> dict[int, Node]:
+    """Make every path end in a leaf with a value.
+
+    A leaf without a value adds nothing to the margin, and so does a branch
+    whose child is missing from the table: it gets a new zero leaf with no
+    cover. A split with neither threshold nor categories sends every
+    non-missing value right.
+    """
+    out = dict(nodes)
+    fresh = -1
+    for nid, node in nodes.items():
+        if node.feature is None:
+            if node.value is None:
+                out[nid] = replace(node, value=0.0)
+            continue
+        for side in ("left", "right"):
+            child = getattr(node, side)
+            if child is None or child not in nodes:
+                out[fresh] = Node(None, None, None, False, None, None, 0.0, 0.0)
+                node = replace(node, **{side: fresh})
+                fresh -= 1
+        out[nid] = node
+    if 0 not in out:
+        out[0] = Node(None, None, None, False, None, None, 0.0, 0.0)
+    return out
 
 
 def load_goal_model(spark: SparkSession, base: str) -> TreeModel:
@@ -117,6 +144,8 @@ def _goes_left_sql(node: Node) -> str:
     col = "`" + node.feature.replace("`", "``") + "`"
     if node.categories is not None:
         test = f"coalesce({col} IN ({', '.join(_sql_str(c) for c in node.categories)}), false)" if node.categories else "false"
+    elif node.threshold is None:
+        test = "false"
     else:
         test = f"coalesce({col} <= CAST({float(node.threshold)!r} AS DOUBLE), false)"
     return f"CASE WHEN {col} IS NULL THEN {'true' if node.missing_left else 'false'} ELSE {test} END"
@@ -199,6 +228,8 @@ def base_value(model: TreeModel) -> float:
 def _meets(node: Node, is_left: bool, col: np.ndarray, isnull: np.ndarray) -> np.ndarray:
     if node.categories is not None:
         left = np.isin(col, np.array(node.categories, dtype=object))
+    elif node.threshold is None:
+        left = np.zeros(len(col), dtype=bool)
     else:
         with np.errstate(invalid="ignore"):
             left = col.astype(float) <= node.threshold
@@ -392,6 +423,8 @@ def _expect(tree: Tree, nid: int, row: dict, sset: frozenset) -> float:
             left = node.missing_left
         elif node.categories is not None:
             left = val in node.categories
+        elif node.threshold is None:
+            left = False
         else:
             left = float(val) <= node.threshold
         return _expect(tree, node.left if left else node.right, row, sset)
