@@ -368,3 +368,55 @@ SELECT shot_id, CAST(probability >= 0.5 AS INTEGER) AS predicted FROM scores"""
 # Every wide series with its probability; series without a feature row get null.
 ATTACH_SCORES_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}, {SCORE_CTE}
 SELECT wide.shot_id, wide.match_id, scores.probability FROM wide LEFT JOIN scores ON scores.shot_id = wide.shot_id"""
+
+
+# Encoded feature rows: numeric features min-max scaled by the train rows' bounds
+# (a constant column gives 0), then one indicator per train category of each
+# type column, categories in byte order.
+_NUMERIC_FEATURES = [f for f in _FEATURE_NAMES if not (f.startswith("type_"))]
+_TYPE_FEATURES = [f"type_{i}" for i in range(10)]
+_SCALED = ", ".join(
+    f"CASE WHEN b.max_{c} = b.min_{c} THEN CASE WHEN f.{c} IS NOT NULL THEN 0.0 END "
+    f"ELSE (f.{c} - b.min_{c}) / (b.max_{c} - b.min_{c}) END"
+    for c in _NUMERIC_FEATURES
+)
+_ONE_HOT = ", ".join(
+    f"list_transform(k.cats_{c}, lambda v: CASE WHEN f.{c} = v THEN 1.0 ELSE 0.0 END)" for c in _TYPE_FEATURES
+)
+
+ENCODE_CTE = f"""
+split_rows AS (
+  SELECT * FROM feat WHERE season IN ('2018/2019', '2019/2020', '2020/2021')
+),
+train AS (SELECT * FROM feat WHERE season IN ('2018/2019', '2019/2020')),
+bounds AS (
+  SELECT {", ".join(f"CAST(min({c}) AS DOUBLE) AS min_{c}, CAST(max({c}) AS DOUBLE) AS max_{c}" for c in _NUMERIC_FEATURES)}
+  FROM train
+),
+cats AS (
+  SELECT {", ".join(f"list_sort(list_distinct(list({c}))) AS cats_{c}" for c in _TYPE_FEATURES)} FROM train
+),
+encoded AS (
+  SELECT f.shot_id, f.season, list_concat([{_SCALED}], {_ONE_HOT}) AS vector
+  FROM split_rows f, bounds b, cats k
+)"""
+
+ENCODE_SCALE_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}, {ENCODE_CTE}
+SELECT shot_id, vector FROM encoded"""
+
+# Distance of every train row to its 30th nearest other train row (equal
+# vectors count at distance 0), by brute force; the 5% largest (rounded up,
+# ties by shot_id) are outliers.
+KNN_OUTLIERS_SQL = f"""WITH {EVENTS_CTE}, {CONTEXT_CTE}, {SERIES_CTE}, {WIDE_CTE}, {FEATURES_CTE}, {ENCODE_CTE},
+tr AS (SELECT shot_id, vector FROM encoded WHERE season IN ('2018/2019', '2019/2020')),
+pairs AS (
+  SELECT a.shot_id, list_distance(a.vector, b.vector) AS d,
+    row_number() OVER (PARTITION BY a.shot_id ORDER BY list_distance(a.vector, b.vector), b.shot_id) AS r
+  FROM tr a JOIN tr b ON a.shot_id <> b.shot_id
+),
+scored AS (
+  SELECT tr.shot_id, p.d AS score FROM tr LEFT JOIN pairs p ON p.shot_id = tr.shot_id AND p.r = 30
+)
+SELECT shot_id, score,
+  row_number() OVER (ORDER BY score DESC NULLS LAST, shot_id) <= ceil(0.05 * (SELECT count(*) FROM tr)) AS outlier
+FROM scored"""
