@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from footfold.functions.parsing import same
 from footfold.operators.series import SLOTS, series_of
 
 BUILDUP_SLOTS = SLOTS - 1

@@ -66,9 +66,15 @@ def assign_styles(model: GaussianMixtureModel, encoded: DataFrame) -> DataFrame:
     )
 
 
-def player_clusters(profiles: DataFrame, k: int = STYLES, seed: int = SEED) -> tuple[Encoder, GaussianMixtureModel, DataFrame]:
+def player_clusters(
+    profiles: DataFrame, k: int = STYLES, seed: int = SEED
+) -> tuple[Encoder, GaussianMixtureModel | None, DataFrame]:
+    """Encoder, mixture and each player's style; no profiles give no mixture and no rows."""
     enc, encoded = encoded_profiles(profiles)
-    model = fit_styles(encoded, k, seed)
+    n = encoded.count()
+    if n == 0:
+        return enc, None, profiles.sparkSession.createDataFrame([], "player string, cluster int, probability double")
+    model = fit_styles(encoded, min(k, n), seed)
     return enc, model, assign_styles(model, encoded)
 
 
@@ -90,5 +96,6 @@ def run_player_clusters(spark: SparkSession, base: str) -> DataFrame:
     enc, model, clusters = player_clusters(profiles_of(spark, base))
     path = new_table_path(spark, "player_styles")
     enc.save(spark, f"{path}/encoder")
-    model.write().overwrite().save(f"{path}/mixture")
+    if model is not None:
+        model.write().overwrite().save(f"{path}/mixture")
     return clusters

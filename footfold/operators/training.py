@@ -134,7 +134,11 @@ def buildup_model(
             oversample(fit.where(F.col("split") == "test"), seed=seed)
         )
     fit = fit.withColumn("is_validation", F.col("split") == "test")
-    pipe = tree_pipeline(numeric, CATEGORICAL, BUILDUP_STEP, max_iter, depth, seed, None, "is_validation")
+    # Early stopping needs validation rows; without any, the fit runs all iterations.
+    has_validation = not fit.where(F.col("is_validation")).isEmpty()
+    pipe = tree_pipeline(
+        numeric, CATEGORICAL, BUILDUP_STEP, max_iter, depth, seed, None, "is_validation" if has_validation else None
+    )
     model = pipe.fit(fit)
     return model, positive_probability(model.transform(rows)).select("shot_id", "split", "probability")
 
@@ -302,6 +306,18 @@ def stacked_model(
     small = parts.where(F.col("part") == "small")
     large = parts.where(F.col("part") == "large")
     n = max(small.count(), 1)
+    # Every fold must hold rows: no more folds than rows of the larger class.
+    label_counts = {r["label"]: r["c"] for r in small.groupBy("label").agg(F.count("*").alias("c")).collect()}
+    per_label = list(label_counts.values())
+    if len(label_counts) < 2:
+        # One class only: no regression can be fitted; every row gets that class's share.
+        LOG.warning("stacked model: the fit part holds one class only; predicting its share")
+        share = float(label_counts.get(1, 0)) / n if label_counts else 0.0
+        pred = large.select(
+            "shot_id", "label", F.lit(share).alias("probability"), F.lit(int(share >= threshold)).alias("predicted")
+        )
+        return c_values[0], pred, f1_scores(pred.withColumn("split", F.lit("test")), t=threshold)
+    folds = max(2, min(folds, max(per_label, default=0)))
     folded = cut_lineage(spark, stratified_folds(small.select("shot_id", "label", "features"), k=folds, seed=seed))
     lr = LogisticRegression(elasticNetParam=0.0, standardization=False)
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in c_values]).build()
