@@ -9,7 +9,7 @@ band of samples are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +26,8 @@ from footfold.sources.tables import read_table
 SHINGLE = 5
 BANDS, ROWS = 10, 4
 WORD_SLOTS = 1 << 16
-PAIRED = 32
+CHUNK = 2048
+PARTNERS = 4
 
 
 def word_rarity(docs: DataFrame, text: str) -> np.ndarray:
@@ -109,12 +110,12 @@ def _signature(texts: pa.Array, rarity: np.ndarray) -> dict:
     bands = np.zeros((len(rows), BANDS), np.uint64)
     for k in range(ROWS):
         bands = mix((bands + chosen[:, k::ROWS].view(np.uint64)) * np.uint64(BASES[0]) + np.arange(BANDS, dtype=np.uint64))
-    packed = [None] * len(texts)
-    for row, values in zip(rows.tolist(), bands.view(np.int64)):
-        packed[row] = values
+    packed, kept = [None] * len(texts), [None] * len(texts)
+    for row, values, own in zip(rows.tolist(), bands.view(np.int64), chosen.astype(np.uint32)):
+        packed[row], kept[row] = values, own.tobytes()
     hashes = word_hashes(words)
     whole = [range_hashes(hashes, words.first[:-1], words.first[1:], base).view(np.int64) for base in BASES]
-    return {"_low": whole[0], "_high": whole[1], "_bands": pa.array(packed, pa.list_(pa.int64()))}
+    return {"_low": whole[0], "_high": whole[1], "_bands": pa.array(packed, pa.list_(pa.int64())), "_samples": pa.array(kept, pa.binary())}
 
 
 def _similarity(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
@@ -143,28 +144,50 @@ def _compare(pairs: DataFrame, texts: DataFrame, rarity: object, threshold: floa
     return found.mapInArrow(run, "one long, two long")
 
 
-def _links(members: DataFrame, texts: DataFrame, rarity: object, threshold: float) -> DataFrame:
+def _likely_partners(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """For each open text of a chunk, the few others whose samples agree most with its own."""
+    least = threshold - 4 * np.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
+
+    def find(table: pa.Table) -> pa.Table:
+        ids = table.column("_id").to_numpy()
+        drawn = np.frombuffer(b"".join(table.column("_samples").to_pylist()), np.uint32).reshape(len(ids), -1)
+        is_open = table.column("_open").to_numpy()
+        others = np.flatnonzero(~is_open)
+        one, two = [], []
+        for row in np.flatnonzero(is_open):
+            agree = (drawn[others] == drawn[row]).mean(axis=1)
+            agree[ids[others] == ids[row]] = 0
+            best = np.argsort(-agree, kind="stable")[:PARTNERS]
+            best = others[best[agree[best] >= least]]
+            one.append(np.minimum(ids[best], ids[row]))
+            two.append(np.maximum(ids[best], ids[row]))
+        empty = np.zeros(0, np.int64)
+        return pa.table({"one": np.concatenate([empty, *one]), "two": np.concatenate([empty, *two])})
+
+    return find
+
+
+def _links(members: DataFrame, drawn: DataFrame, texts: DataFrame, rarity: object, threshold: float) -> DataFrame:
     """Links between texts that share a bucket.
 
-    Each text is compared with the first one of its bucket. Those unlike it are
-    compared with the first one among themselves, and so on. Once few are left
-    in a bucket, each is compared with every other.
+    Each text is compared with the first one of its bucket. A text unlike it
+    then looks through the whole bucket, a chunk at a time, for the texts whose
+    samples agree most with its own, and is compared with those.
     """
-    spark, links, known, limit = members.sparkSession, None, None, 0
-    while True:
-        groups = members.groupBy("_bucket").agg(F.min("_id").alias("one"), F.count("*").alias("_size")).where("_size > 1")
-        placed = cut_lineage(spark, members.join(groups, "_bucket").withColumnRenamed("_id", "two"))
-        large, few = placed.where(F.col("_size") > limit), placed.where(F.col("_size") <= limit)
-        each = few.select("_bucket", F.col("two").alias("first")).join(few.select("_bucket", "two"), "_bucket").where("first < two")
-        pairs = large.where("two > one").select("one", "two").union(each.select("first", "two")).distinct()
-        fresh = cut_lineage(spark, pairs if known is None else pairs.join(known, ["one", "two"], "left_anti"))
-        alike = _compare(fresh, texts, rarity, threshold)
-        links = cut_lineage(spark, alike if links is None else links.union(alike))
-        known = fresh if known is None else known.union(fresh)
-        rest = large.where("two > one").join(links, ["one", "two"], "left_anti")
-        members, limit = cut_lineage(spark, rest.select("_bucket", F.col("two").alias("_id"))), PAIRED
-        if members.isEmpty():
-            return links
+    spark = members.sparkSession
+    groups = members.groupBy("_bucket").agg(F.min("_id").alias("one"), F.count("*").alias("_size"))
+    placed = cut_lineage(spark, members.join(groups, "_bucket"))
+    pairs = cut_lineage(spark, placed.where("_id > one").select("one", F.col("_id").alias("two")).distinct())
+    links = cut_lineage(spark, _compare(pairs, texts, rarity, threshold))
+    left = placed.where("_id > one").join(links.withColumnRenamed("two", "_id"), ["one", "_id"], "left_anti")
+    left = cut_lineage(spark, left.select("_bucket", "_id", "_size"))
+    chunks = F.ceil(F.col("_size") / CHUNK).cast("int")
+    looking = left.select("_bucket", "_id", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk"), F.lit(True).alias("_open"))
+    others = placed.join(left.select("_bucket").distinct(), "_bucket", "left_semi")
+    others = others.select("_bucket", "_id", F.pmod(F.xxhash64("_id"), chunks).cast("int").alias("_chunk"), F.lit(False).alias("_open"))
+    found = looking.union(others).join(drawn, "_id").groupBy("_bucket", "_chunk").applyInArrow(_likely_partners(threshold), "one long, two long")
+    found = cut_lineage(spark, found.distinct().join(pairs, ["one", "two"], "left_anti"))
+    return links.union(cut_lineage(spark, _compare(found, texts, rarity, threshold)))
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -200,16 +223,17 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     rarity = spark.sparkContext.broadcast(word_rarity(docs, "_text"))
-    fields = [T.StructField("_low", T.LongType()), T.StructField("_high", T.LongType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("_low", T.LongType()), T.StructField("_high", T.LongType()), T.StructField("_bands", T.ArrayType(T.LongType())), T.StructField("_samples", T.BinaryType())]
     signed = cut_lineage(spark, with_text_columns(docs, lambda texts: _signature(texts, rarity.value), fields, "_text").drop("_text"))
     usable = signed.where("_bands is not null and _id is not null")
-    same = cut_lineage(spark, usable.groupBy("_low", "_high").agg(F.min("_id").alias("_first"), F.any_value("_bands").alias("_bands")))
+    same = cut_lineage(spark, usable.groupBy("_low", "_high").agg(F.min(F.struct("_id", "_bands", "_samples")).alias("_one")).select("_low", "_high", F.col("_one._id").alias("_first"), "_one._bands", "_one._samples"))
     buckets = same.select(F.col("_first").alias("_id"), F.posexplode("_bands").alias("_band", "_value"))
     members = buckets.select("_id", F.struct("_band", "_value").alias("_bucket"))
     shared = members.groupBy("_bucket").agg(F.count("*").alias("_size")).where("_size > 1")
     members = cut_lineage(spark, members.join(shared, "_bucket", "left_semi"))
+    drawn = same.select(F.col("_first").alias("_id"), "_samples")
     texts = cut_lineage(spark, docs.dropDuplicates(["_id"]).join(members.select("_id").distinct(), "_id", "left_semi"))
-    joined = smallest_connected(_links(members, texts, rarity, threshold))
+    joined = smallest_connected(_links(members, drawn, texts, rarity, threshold))
     classes = same.join(joined, same["_first"] == joined["id"], "left").select("_low", "_high", F.coalesce("smallest", "_first").alias("class_id"))
     alone = signed.where("_bands is null or _id is null").select(F.col("_id").alias(key), F.col("_id").alias("class_id"))
     return usable.join(classes, ["_low", "_high"]).select(F.col("_id").alias(key), "class_id").union(alone)
