@@ -12,10 +12,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
+ANSWERS = "_block int, kind int, _bucket int, bits binary"
 
 
 def in_blocks(df: DataFrame, text: str, keys: list[str | Column], size: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -33,11 +36,26 @@ def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
     return order, found, np.append(start, len(hashes))
 
 
-def answers(found: np.ndarray, bounds: np.ndarray, bucket: list[int], bits: list[bytes]) -> np.ndarray:
-    """One flag per fingerprint, in bucket order, from the packed bits of each bucket."""
+def message(number: int, found: np.ndarray, columns: dict[str, list[bytes]]) -> pa.Table:
+    """What a block sends: one row per bucket, with packed columns."""
+    keys = {"_bucket": pa.array(found, pa.int32()), "_block": pa.array([number] * len(found), pa.int32())}
+    return pa.table(keys | {name: pa.array(packed, pa.binary()) for name, packed in columns.items()})
+
+
+def answer(table: pa.Table, kind: int, flags: np.ndarray, sizes: list[int]) -> pa.Table:
+    """What a bucket answers: for each row of ``table``, one bit for each of its ``sizes`` items."""
+    ends = np.cumsum(sizes)
+    bits = [np.packbits(flags[end - size : end]).tobytes() for end, size in zip(ends, sizes)]
+    kinds = pa.array([kind] * len(bits), pa.int32())
+    return pa.table({"_block": table.column("_block"), "kind": kinds, "_bucket": table.column("_bucket"), "bits": pa.array(bits, pa.binary())})
+
+
+def answers(table: pa.Table, kind: int, found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The flags of one kind that came back to a block, in the order in which it sent its items."""
+    rows = table.filter(pc.equal(table.column("kind"), kind))
     flags = np.zeros(bounds[-1], bool)
     place = {int(b): i for i, b in enumerate(found)}
-    for b, packed in zip(bucket, bits):
-        low, high = bounds[place[b]], bounds[place[b] + 1]
+    for bucket, packed in zip(rows.column("_bucket").to_pylist(), rows.column("bits").to_pylist()):
+        low, high = bounds[place[bucket]], bounds[place[bucket] + 1]
         flags[low:high] = np.unpackbits(np.frombuffer(packed, np.uint8), count=high - low)
     return flags

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfold.llm.batches import slices
-from footfold.llm.blocks import answers, by_bucket, in_blocks
+from footfold.llm.blocks import ANSWERS, answer, answers, by_bucket, in_blocks, message
 from footfold.llm.hashing import BASES, byte_values, covered, range_hashes, text_bytes, window_hashes, words_of
 from footfold.sources.tables import read_table
 
@@ -27,7 +27,6 @@ NO_ID = np.iinfo(np.int64).max
 
 ANCHORS = "_bucket int, _block int, anchors binary"
 PASSAGES = "_bucket int, _block int, low binary, high binary, ids binary, runs binary"
-ANSWERS = "_block int, kind int, _bucket int, bits binary"
 
 
 class Block:
@@ -107,7 +106,7 @@ def _send_anchors(block: Block, number: int) -> pa.Table:
     order, found, bounds = block.anchor_order
     values = block.anchors[order]
     packed = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-    return pa.table({"_bucket": pa.array(found, pa.int32()), "_block": pa.array([number] * len(found), pa.int32()), "anchors": pa.array(packed, pa.binary())})
+    return message(number, found, {"anchors": packed})
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
@@ -118,13 +117,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     several = np.zeros(len(distinct), bool)
     several[place[(values & np.uint64(1)) == 1]] = True
     shared = (several | (count > 1))[place]
-    return _answer(table, 0, shared, [len(x) for x in parts])
-
-
-def _answer(table: pa.Table, kind: int, flags: np.ndarray, sizes: list[int]) -> pa.Table:
-    ends = np.cumsum(sizes)
-    bits = [np.packbits(flags[end - size : end]).tobytes() for end, size in zip(ends, sizes)]
-    return pa.table({"_block": table.column("_block"), "kind": pa.array([kind] * len(bits), pa.int32()), "_bucket": table.column("_bucket"), "bits": pa.array(bits, pa.binary())})
+    return answer(table, 0, shared, [len(x) for x in parts])
 
 
 def _send_passages(block: Block, number: int) -> pa.Table:
@@ -138,8 +131,7 @@ def _send_passages(block: Block, number: int) -> pa.Table:
         rows["high"].append(block.high[chosen].tobytes())
         rows["ids"].append(ids[new].tobytes())
         rows["runs"].append(np.diff(np.append(new, len(ids))).astype(np.int32).tobytes())
-    columns = {"_bucket": pa.array(found, pa.int32()), "_block": pa.array([number] * len(found), pa.int32())}
-    return pa.table(columns | {name: pa.array(packed, pa.binary()) for name, packed in rows.items()})
+    return message(number, found, rows)
 
 
 def _earlier_passages(table: pa.Table) -> pa.Table:
@@ -155,7 +147,7 @@ def _earlier_passages(table: pa.Table) -> pa.Table:
     smallest = ids[order][fresh][np.cumsum(fresh) - 1]
     earlier = np.empty(len(order), bool)
     earlier[order] = smallest < ids[order]
-    return _answer(table, 1, earlier, sizes)
+    return answer(table, 1, earlier, sizes)
 
 
 def _kept_texts(block: Block, removed: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -201,16 +193,12 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     )
 
-    def flags_of(table: pa.Table, kind: int, order: tuple) -> np.ndarray:
-        rows = table.filter(pa.compute.equal(table.column("kind"), kind))
-        return answers(order[1], order[2], rows.column("_bucket").to_pylist(), rows.column("bits").to_pylist())
-
     def send_anchors(number: tuple, table: pa.Table) -> pa.Table:
         return _send_anchors(Block(table, key, text, width, buckets), number[0].as_py())
 
     def with_passages(texts: pa.Table, replies: pa.Table) -> Block:
         block = Block(texts, key, text, width, buckets)
-        block.find_passages(flags_of(replies, 0, block.anchor_order))
+        block.find_passages(answers(replies, 0, *block.anchor_order[1:]))
         return block
 
     def send_passages(number: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
@@ -218,7 +206,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     def cut(number: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         block = with_passages(texts, replies)
-        kept, words, removed = _kept_texts(block, block.repeated(flags_of(replies, 1, block.order)))
+        kept, words, removed = _kept_texts(block, block.repeated(answers(replies, 1, *block.order[1:])))
         columns = [kept.cast(pa.string()) if name == text else texts.column(name) for name in names]
         return pa.table([*columns, pa.array(words), pa.array(removed)], names=schema.names)
 
