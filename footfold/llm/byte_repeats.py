@@ -41,6 +41,20 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
+def _found_twice(hashes: np.ndarray, names: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which names occur twice or more in hashes[start:end].
+
+    Names are smallest values, so few hashes are low enough to be one. A name
+    above that bound is taken to occur twice.
+    """
+    bound = np.uint64(2**64 // 16)
+    at = np.flatnonzero(hashes < bound)
+    values, place = np.unique(hashes[at], return_inverse=True)
+    keys = np.sort(place * len(hashes) + at)
+    name = np.searchsorted(values, names) * len(hashes)
+    return (names >= bound) | (np.searchsorted(keys, name + end) - np.searchsorted(keys, name + start) > 1)
+
+
 class Block:
     """Stretches of one block of texts; equal ones are kept once, in the order of their hashes."""
 
@@ -52,13 +66,12 @@ class Block:
                 found.append(self._stretches(data, bounds))
                 self.parts.append((data, bounds))
         empty = np.zeros(0, np.int64)
-        columns = list(zip(*found)) or [[empty]] * 4
+        columns = list(zip(*found)) or [[]] * 5
         self.start, self.count = (np.concatenate([empty, *columns[i]]) for i in (0, 1))
         names, hashes = (np.concatenate([empty.astype(np.uint64), *columns[i]]) for i in (2, 3))
         self.part = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
         values, first, self.place, copies = np.unique(hashes & ~np.uint64(1), return_index=True, return_inverse=True, return_counts=True)
-        # One inner string is the smallest for so many starts at most; a longer stretch repeats itself.
-        itself = self.count[first] > width - INNER + 1
+        itself = np.concatenate([empty.astype(bool), *columns[4]])[first]  # may hold a repeat on its own
         self.first, self.names = first, (names[first] & ~np.uint64(1)) | itself.astype(np.uint64)
         self.stretches = values | (copies > 1).astype(np.uint64)  # the last bit: has copies here
         self.order = by_bucket(self.names, buckets)
@@ -67,13 +80,16 @@ class Block:
         last = np.maximum(bounds[1:] - self.width + 1, bounds[:-1])
         starts = np.flatnonzero(covered(len(data), bounds[:-1], last))
         if len(starts) == 0:
-            return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
+            return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, bool))
         values = byte_values()[data]
-        least = _smallest(window_hashes(values, INNER), self.width - INNER + 1)[starts]
+        inner = window_hashes(values, INNER)
+        least = _smallest(inner, self.width - INNER + 1)[starts]
         fresh = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (np.diff(starts) > 1)))
         start, count = starts[fresh], np.diff(np.append(fresh, len(starts)))
         # A text that ends where the next one starts is told apart by the gap of starts between them.
-        return start, count, least[fresh], range_hashes(values, start, start + count + self.width - 1, BASES[1])
+        end = start + count + self.width - INNER
+        hashes = range_hashes(values, start, start + count + self.width - 1, BASES[1])
+        return start, count, least[fresh], hashes, _found_twice(inner, least[fresh], start, end)
 
     def send_names(self, number: int) -> pa.Table:
         order, found, bounds = self.order
