@@ -299,33 +299,20 @@ def run_score_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def distinct_values(events: DataFrame) -> DataFrame:
     """Distinct seasons, teams, players and players per team, with first appearance.
 
-    Every kind is one aggregation keyed by its value, so the hot team's many
-    events are combined map-side before the shuffle.
+    An event without a match or an index comes after those that have one. Each
+    event gives its up to four values at once, so one aggregation finds all kinds;
+    its partial sums keep a team with many events from filling one task.
     """
-    first = F.min(F.struct(F.col("match_id"), F.col("index"))).alias("_first")
-    base = events.where(F.col("match_id").isNotNull() & F.col("index").isNotNull())
-
-    def kind(name: str, value: str, team: Column | None) -> DataFrame:
-        t = team if team is not None else F.lit(None).cast("string")
-        return (
-            base.where(F.col(value).isNotNull() & (team.isNotNull() if team is not None else F.lit(True)))
-            .groupBy(t.alias("team"), F.col(value).alias("value"))
-            .agg(first)
-            .select(F.lit(name).alias("kind"), "team", "value", "_first.match_id", "_first.index")
-        )
-
-    parts = [
-        kind("season", "season", None),
-        kind("team", "team", None),
-        kind("player", "player", None),
-        kind("team_player", "player", F.col("team")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "kind", "team", "value", F.col("match_id").alias("first_match_id"), F.col("index").alias("first_index")
-    )
+    def value(kind: str, team: Column, of: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), team.alias("team"), of.alias("value"))
+
+    none, team, player = F.lit(None).cast("string"), F.col("team"), F.col("player")
+    on_team = value("team_player", team, F.when(team.isNotNull(), player))
+    kinds = F.array(value("season", none, F.col("season")), value("team", none, team), value("player", none, player), on_team)
+    place = F.struct(F.isnull("match_id").alias("a"), "match_id", F.isnull("index").alias("b"), "index")
+    values = events.select(place.alias("_place"), F.inline(kinds)).where("value is not null")
+    first = values.groupBy("kind", "team", "value").agg(F.min("_place").alias("_first"))
+    return first.select("kind", "team", "value", F.col("_first.match_id").alias("first_match_id"), F.col("_first.index").alias("first_index"))
 
 
 def run_distinct_values(spark: SparkSession, base: str) -> DataFrame:

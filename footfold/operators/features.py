@@ -142,3 +142,9 @@ def run_columns_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Each feature with whether its column is numeric, and its position."""
     rows = columns_by_type(features_of(spark, base))
     return spark.createDataFrame(rows, "feature string, numeric boolean, ordinal int")
+
+
+def with_split(features: DataFrame) -> DataFrame:
+    """Every row with its split: train, test, or null for other seasons and none."""
+    season = F.col("season")
+    return features.withColumn("split", F.when(season.isin(TRAIN_SEASONS), "train").when(season.isin(TEST_SEASONS), "test"))

@@ -25,9 +25,10 @@ from footfold.operators.features import (
     COORDINATES,
     NUMERIC,
     feature_table,
-    season_split,
+    with_split,
 )
 from footfold.operators.series import series_of
+from footfold.plans.storage import cut_lineage
 
 MAX_CATEGORIES = 100_000
 FOLDS = 5
@@ -218,7 +219,8 @@ SEQUENCE_COORDINATES = [c for c in COORDINATES if not c.endswith("_10")]
 
 
 def split_features(spark: SparkSession, base: str) -> DataFrame:
-    return season_split(feature_table(series_of(spark, base)))
+    """All feature rows with their split, written once so that fits and results re-read files."""
+    return cut_lineage(spark, with_split(feature_table(series_of(spark, base))))
 
 
 def _store(spark: SparkSession, enc: Encoder, name: str) -> None:
@@ -303,6 +305,6 @@ def run_holdout_split(spark: SparkSession, base: str) -> DataFrame:
 
 def run_sequence_tensor(spark: SparkSession, base: str) -> DataFrame:
     """Ten steps of six numbers per feature row, coordinates scaled on the same rows."""
-    rows = feature_table(series_of(spark, base))
+    rows = cut_lineage(spark, feature_table(series_of(spark, base)))
     bounds = fit_bounds(rows, SEQUENCE_COORDINATES)
     return rows.select("shot_id", sequence_steps(rows, bounds).alias("steps"), "label")

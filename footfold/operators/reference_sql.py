@@ -114,9 +114,9 @@ kinds AS (
   UNION ALL SELECT 'team_player', team, player, match_id, "index" FROM ev WHERE team IS NOT NULL
 )
 SELECT kind, team, value,
-  arg_min(match_id, (match_id, "index")) AS first_match_id,
-  CAST(arg_min("index", (match_id, "index")) AS INTEGER) AS first_index
-FROM kinds WHERE value IS NOT NULL AND match_id IS NOT NULL AND "index" IS NOT NULL
+  (arg_min({{'m': match_id, 'i': "index"}}, (match_id IS NULL, coalesce(match_id, 0), "index" IS NULL, coalesce("index", 0)))).m AS first_match_id,
+  CAST((arg_min({{'m': match_id, 'i': "index"}}, (match_id IS NULL, coalesce(match_id, 0), "index" IS NULL, coalesce("index", 0)))).i AS INTEGER) AS first_index
+FROM kinds WHERE value IS NOT NULL
 GROUP BY kind, team, value"""
 
 # Successor of each event: smallest greater index in the match, smallest id among ties.
@@ -386,7 +386,7 @@ _ONE_HOT = ", ".join(
 
 ENCODE_CTE = f"""
 split_rows AS (
-  SELECT * FROM feat WHERE season IN ('2018/2019', '2019/2020', '2020/2021')
+  SELECT * FROM feat
 ),
 train AS (SELECT * FROM feat WHERE season IN ('2018/2019', '2019/2020')),
 bounds AS (

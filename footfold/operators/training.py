@@ -13,27 +13,27 @@ metrics and small parameter maps reach the driver.
 
 from __future__ import annotations
 
-import logging
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfold.functions.ranking import unit_hash
+from footfold.operators.boosting import boosted_scores
 from footfold.operators.features import (
     BUILDUP_DROP,
     CATEGORICAL,
     NUMERIC,
-    TEST_SEASONS,
-    TRAIN_SEASONS,
     feature_table,
+    with_split,
 )
 from footfold.operators.metrics import f1_scores, roc_auc
 from footfold.operators.prep import (
@@ -41,7 +41,9 @@ from footfold.operators.prep import (
     Encoder,
     class_weight,
     fit_bounds,
+    fit_categories,
     holdout_split,
+    index_expr,
     oversample,
     sequence_steps,
     stratified_folds,
@@ -49,18 +51,10 @@ from footfold.operators.prep import (
 from footfold.operators.series import series_of
 from footfold.plans.storage import cut_lineage
 
-LOG = logging.getLogger(__name__)
-
 GOAL_STEP = 0.01
 BUILDUP_STEP = 0.1
 SEED = 24
-
-
-def with_split(features: DataFrame) -> DataFrame:
-    return features.withColumn(
-        "split",
-        F.when(F.col("season").isin(TRAIN_SEASONS), "train").when(F.col("season").isin(TEST_SEASONS), "test"),
-    )
+MAX_SEARCH_ROWS = 20_000
 
 
 def tree_pipeline(
@@ -72,6 +66,7 @@ def tree_pipeline(
     seed: int = SEED,
     weight_col: str | None = None,
     validation_col: str | None = None,
+    bins: int = 64,
 ) -> Pipeline:
     idx_cols = [f"{c}__idx" for c in categorical]
     stages = []
@@ -84,7 +79,7 @@ def tree_pipeline(
     stages.append(VectorAssembler(inputCols=numeric + idx_cols, outputCol="features", handleInvalid="keep"))
     gbt = GBTClassifier(
         labelCol="label", featuresCol="features", stepSize=step, maxIter=max_iter, maxDepth=depth, seed=seed,
-        maxBins=64,
+        maxBins=bins,
     )
     if weight_col:
         gbt.setWeightCol(weight_col)
@@ -94,6 +89,12 @@ def tree_pipeline(
     return Pipeline(stages=stages)
 
 
+def category_bins(rows: DataFrame, categorical: list[str]) -> int:
+    """Bins that hold every category of the fullest column, an unseen one included."""
+    counts = rows.agg(*(F.countDistinct(c) for c in categorical)).collect()[0] if categorical else [0]
+    return max(64, max(counts) + 2)
+
+
 def positive_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("probability", vector_to_array(F.col("probability")).getItem(1))
 
@@ -117,7 +118,7 @@ def goal_model(
     """Fit boosted trees on the train rows (74 features) and score every feature row."""
     rows = with_split(features)
     fit = _fit_rows(rows.where(F.col("split") == "train"), oversampled, pos_weight, seed)
-    pipe = tree_pipeline(NUMERIC, CATEGORICAL, GOAL_STEP, max_iter, depth, seed, "weight" if pos_weight else None)
+    pipe = tree_pipeline(NUMERIC, CATEGORICAL, GOAL_STEP, max_iter, depth, seed, "weight" if pos_weight else None, bins=category_bins(fit, CATEGORICAL))
     model = pipe.fit(fit)
     return model, positive_probability(model.transform(rows)).select("shot_id", "split", "probability")
 
@@ -137,7 +138,8 @@ def buildup_model(
     # Early stopping needs validation rows; without any, the fit runs all iterations.
     has_validation = not fit.where(F.col("is_validation")).isEmpty()
     pipe = tree_pipeline(
-        numeric, CATEGORICAL, BUILDUP_STEP, max_iter, depth, seed, None, "is_validation" if has_validation else None
+        numeric, CATEGORICAL, BUILDUP_STEP, max_iter, depth, seed, None, "is_validation" if has_validation else None,
+        bins=category_bins(fit, CATEGORICAL),
     )
     model = pipe.fit(fit)
     return model, positive_probability(model.transform(rows)).select("shot_id", "split", "probability")
@@ -167,7 +169,7 @@ def _fold_metric(
     """Fit on every fold but ``fold`` (oversampled there only) and score ``fold``."""
     fit = _fit_rows(folded.where(F.col("fold") != fold).drop("fold"), oversampled, pos_weight, seed)
     held = folded.where(F.col("fold") == fold)
-    pipe = tree_pipeline(NUMERIC, CATEGORICAL, GOAL_STEP, max_iter, depth, seed, "weight" if pos_weight else None)
+    pipe = tree_pipeline(NUMERIC, CATEGORICAL, GOAL_STEP, max_iter, depth, seed, "weight" if pos_weight else None, bins=category_bins(fit, CATEGORICAL))
     scored = positive_probability(pipe.fit(fit).transform(held)).withColumn("split", F.lit("fold"))
     if metric == "auc":
         r = roc_auc(scored).collect()
@@ -241,40 +243,35 @@ def sample_space(space: dict[str, list], n: int, seed: int) -> list[dict]:
     return out
 
 
-def tree_depth(point: dict) -> int:
-    """Depth-wise trees approximating a leaf cap: the smallest depth holding that many leaves."""
-    return max(1, min(int(point["max_depth"]), math.ceil(math.log2(point["num_leaves"]))))
+def param_search(train: DataFrame, n_trials: int, seed: int = SEED, k: int = 5, max_rows: int = MAX_SEARCH_ROWS) -> DataFrame:
+    """Seeded sample of the goal model space, each point scored by its mean AUC over k folds.
 
-
-def param_search(
-    train: DataFrame, n_trials: int, seed: int = SEED, metric: str = "auc", k: int = 5, parallelism: int = 8
-) -> DataFrame:
-    """Seeded sample of the goal model space, each point scored by k-fold cross-validation.
-
-    Rounds map to boosting iterations, the leaf cap to a tree depth and the
-    positive weight to row weights. Spark's trees have no L1/L2 leaf penalty;
-    those settings are recorded with the trial. All (trial, fold) fits are
-    independent and share one written fold table, so they run concurrently.
+    Every (trial, fold) pair is one group of rows and one fit of its own. At most
+    about ``max_rows`` labelled rows, drawn by a hash of their key, take part, so a
+    group stays small. The held-out scores of all fits are evaluated together.
     """
     spark = train.sparkSession
-    folded = cut_lineage(spark, stratified_folds(train, k=k, seed=seed))
+    share = max_rows / max(1, train.count())
+    drawn = train if share >= 1 else train.where(unit_hash(seed, F.col("shot_id")) < share)
+    categories = fit_categories(drawn)
+    codes = [index_expr(c, categories[c]).cast("double") for c in CATEGORICAL]
+    rows = stratified_folds(drawn, k=k, seed=seed).select("fold", "label", F.array(*(F.col(c).cast("double") for c in NUMERIC), *codes).alias("x"))
     points = sample_space(GOAL_SPACE, n_trials, seed)
+    pairs = F.explode(F.sequence(F.lit(0), F.lit(len(points) * k - 1)))
+    groups = cut_lineage(spark, rows).withColumn("fit", pairs).repartition(len(points) * k, "fit")
 
-    def run(job: tuple[int, int]) -> tuple[int, tuple[int, float | None, int]]:
-        trial, fold = job
-        point = points[trial]
-        return trial, _fold_metric(
-            folded, fold, metric, int(point["num_rounds"]), tree_depth(point), False, float(point["pos_weight"]), seed
-        )
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        number = int(group["fit"].iloc[0])
+        point, held_out = points[number // k], (group["fold"] == number % k).to_numpy()
+        x, y = np.array(group["x"].to_list()), group["label"].to_numpy()
+        names = ("num_rounds", "learning_rate", "num_leaves", "max_depth", "lambda_l1", "lambda_l2", "pos_weight")
+        chance = boosted_scores(x[~held_out], y[~held_out], x[held_out], *(point[n] for n in names))
+        return pd.DataFrame({"fit": number, "label": y[held_out], "probability": chance})
 
-    jobs = [(t, f) for t in range(len(points)) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    out = []
-    for trial, point in enumerate(points):
-        summary = _summarise([r for t, r in results if t == trial])
-        out.append((trial, {key: str(v) for key, v in point.items()}, summary[-1][1]))
-    return spark.createDataFrame(out, "trial int, params map<string,string>, value double")
+    scores = cut_lineage(spark, groups.groupBy("fit").applyInPandas(fit, "fit int, label int, probability double"))
+    by_trial = roc_auc(scores, group="fit").groupBy(F.floor(F.col("fit") / k).cast("int").alias("trial")).agg(F.avg("auc").alias("value"))
+    trials = spark.createDataFrame([(i, {key: str(v) for key, v in p.items()}) for i, p in enumerate(points)], "trial int, params map<string,string>")
+    return trials.join(by_trial, "trial", "left")
 
 
 def best_trials(trials: DataFrame, k: int = 5) -> DataFrame:
@@ -294,47 +291,47 @@ def stacked_model(
 ) -> tuple[float, DataFrame, DataFrame]:
     """Logistic regression on meta features; C chosen by mean AUC over folds of the small part.
 
-    The small part of the holdout split is written once with its fold numbers;
-    one ``CrossValidator`` then fits every (C, fold) pair, several at a time,
-    and scores each held-out fold by exact AUC. C maps to Spark's penalty as
-    ``regParam = 1 / (C * n)`` because Spark averages the loss over rows.
+    One model is fitted for every (C, fold) pair, several at a time. Their
+    coefficients, a few numbers each, score all held-out rows in one query. Folds
+    without both labels have no AUC and do not count. C maps to Spark's penalty as
+    ``regParam = 1 / (C * n)`` because Spark averages the loss over rows. With no
+    goal, or nothing else, in the small part every row gets that share.
     Returns (chosen C, per-row predictions on the large part, test F1 row).
     """
     spark = meta.sparkSession
     c_values = c_values or [float(c) for c in range(1, 20)]
     parts = cut_lineage(spark, holdout_split(meta, seed=seed).withColumn("features", array_to_vector("meta")))
-    small = parts.where(F.col("part") == "small")
-    large = parts.where(F.col("part") == "large")
-    n = max(small.count(), 1)
-    # Every fold must hold rows: no more folds than rows of the larger class.
-    label_counts = {r["label"]: r["c"] for r in small.groupBy("label").agg(F.count("*").alias("c")).collect()}
-    per_label = list(label_counts.values())
-    if len(label_counts) < 2:
-        # One class only: no regression can be fitted; every row gets that class's share.
-        LOG.warning("stacked model: the fit part holds one class only; predicting its share")
-        share = float(label_counts.get(1, 0)) / n if label_counts else 0.0
-        pred = large.select(
-            "shot_id", "label", F.lit(share).alias("probability"), F.lit(int(share >= threshold)).alias("predicted")
-        )
-        return c_values[0], pred, f1_scores(pred.withColumn("split", F.lit("test")), t=threshold)
-    folds = max(2, min(folds, max(per_label, default=0)))
-    folded = cut_lineage(spark, stratified_folds(small.select("shot_id", "label", "features"), k=folds, seed=seed))
-    lr = LogisticRegression(elasticNetParam=0.0, standardization=False)
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in c_values]).build()
-    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(
-        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds,
-        parallelism=parallelism, seed=seed,
-    )
-    fitted = cv.fit(folded)
-    best = max(range(len(c_values)), key=lambda i: (fitted.avgMetrics[i], -i))
-    best_c = c_values[best]
-    final = fitted.bestModel
-    pred = positive_probability(final.transform(large)).select(
-        "shot_id", "label", "probability", (F.col("probability") >= F.lit(threshold)).cast("int").alias("predicted")
-    )
-    f1 = f1_scores(pred.withColumn("split", F.lit("test")), t=threshold)
-    return best_c, pred, f1
+    small, large = parts.where(F.col("part") == "small"), parts.where(F.col("part") == "large")
+    n, share = small.agg(F.count("*"), F.coalesce(F.avg(F.col("label").cast("double")), F.lit(0.0))).collect()[0]
+    best_c, chance = c_values[0], F.lit(share)
+    if 0 < share < 1:
+        folded = cut_lineage(spark, stratified_folds(small.select("shot_id", "label", "meta", "features"), k=folds, seed=seed))
+
+        def fit(rows: DataFrame, c: float) -> tuple[list[float], float]:
+            model = LogisticRegression(elasticNetParam=0.0, standardization=False, regParam=1.0 / (c * n)).fit(rows)
+            return [float(x) for x in model.coefficients], float(model.intercept)
+
+        jobs = [(c, fold) for c in c_values for fold in range(folds)]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(lambda job: fit(folded.where(F.col("fold") != job[1]), job[0]), jobs))
+        models = spark.createDataFrame([(i, fold, *fits[i]) for i, (_, fold) in enumerate(jobs)], "fit int, fold int, weights array<double>, bias double")
+        held_out = folded.join(F.broadcast(models), "fold").select("fit", "label", _logistic(F.col("weights"), F.col("bias")).alias("probability"))
+        found = {r["fit"]: r["auc"] for r in roc_auc(held_out, group="fit").collect()}
+        means = []
+        for i, c in enumerate(c_values):
+            known = [found[j] for j in range(i * folds, (i + 1) * folds) if found.get(j) is not None]
+            means.append((sum(known) / len(known) if known else 0.0, -i, c))
+        best_c = max(means)[2]
+        weights, bias = fit(small, best_c)
+        chance = _logistic(F.array(*map(F.lit, weights)), F.lit(bias))
+    pred = large.select("shot_id", "label", chance.alias("probability"))
+    pred = pred.withColumn("predicted", (F.col("probability") >= F.lit(threshold)).cast("int"))
+    return best_c, pred, f1_scores(pred.withColumn("split", F.lit("test")), t=threshold)
+
+
+def _logistic(weights: Column, bias: Column) -> Column:
+    product = F.aggregate(F.zip_with("meta", weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    return 1 / (1 + F.exp(-(product + bias)))
 
 
 # ---------------------------------------------------------------------------
@@ -397,14 +394,13 @@ def run_best_trials(spark: SparkSession, base: str, n_trials: int = 2) -> DataFr
 def run_stacked_model(spark: SparkSession, base: str) -> DataFrame:
     """Logistic stacking of the two ensemble probabilities, deciding goals at 0.25.
 
-    The chosen C and the F1 on the large part are logged as job steps.
+    The chosen C and the F1 on the large part are written to a steps table.
     """
     from footfold.operators.ensembles import meta_features, scores_of
+    from footfold.plans.storage import write_partitioned
 
     c, pred, f1 = stacked_model(meta_features(scores_of(spark, base)))
-    LOG.info("stacked model: chosen C = %s", c)
-    for row in f1.collect():
-        LOG.info("stacked model: test F1 = %s (all-positive baseline %s)", row["f1"], row["baseline_f1"])
+    write_partitioned(spark, f1.select(F.lit(c).alias("c"), "f1", "baseline_f1"), "stacked_model_steps")
     return pred.select("shot_id", "probability", "predicted")
 
 
