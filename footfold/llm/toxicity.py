@@ -40,7 +40,8 @@ def gram_slots(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     np.cumsum(byte_values()[marked] * power[: len(marked)], dtype=np.uint64, out=sums[1:])
     words, slots = [], []
     for width in GRAMS:
-        at = np.flatnonzero(word[width - 1 :] == word[: len(word) - width + 1])
+        count = max(0, len(word) - width + 1)
+        at = np.flatnonzero(word[width - 1 :][:count] == word[:count])
         words.append(word[at])
         slots.append((mix((sums[at + width] - sums[at]) * inverse[at] + np.uint64(width)) % np.uint64(SLOTS)).astype(np.int32))
     return np.concatenate(words), np.concatenate(slots)
