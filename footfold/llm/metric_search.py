@@ -22,18 +22,18 @@ from footfold.plans.storage import cut_lineage
 from footfold.sources.tables import read_table
 
 TREE_ROWS = 8192
-PAGE = 128
+PAGE = 512
 SLACK = 1e-6
 
 
 @dataclass
 class Page:
-    """A tree node: entries are rows of the tree's vectors (leaf) or further pages."""
+    """A tree node: entries are rows of the tree's vectors (leaf) or further pages; centers are theirs."""
 
     center: np.ndarray
     radius: float
     entries: np.ndarray | list[Page]
-    centers: np.ndarray | None
+    centers: np.ndarray
     radii: np.ndarray | None
     to_center: np.ndarray
 
@@ -43,7 +43,7 @@ def build(vectors: np.ndarray, rows: np.ndarray) -> Page:
     center = vectors[rows].mean(axis=0)
     distance = np.linalg.norm(vectors[rows] - center, axis=1)
     if len(rows) <= PAGE:
-        return Page(center, distance.max(initial=0), rows, None, None, distance)
+        return Page(center, distance.max(initial=0), rows, vectors[rows], None, distance)
     many = min(PAGE, -(-2 * len(rows) // PAGE))
     picked = vectors[rows[np.linspace(0, len(rows) - 1, many).astype(int)]]
     near = np.argmin((picked**2).sum(axis=1) - 2 * vectors[rows] @ picked.T, axis=1)
@@ -56,7 +56,8 @@ def build(vectors: np.ndarray, rows: np.ndarray) -> Page:
 
 def search(root: Page, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and inner products of the ``k`` best rows but ``own``; ties go to smaller ids."""
-    best, scores, limit, base = np.zeros(0, np.int64), np.zeros(0), np.inf, query @ query + vectors[0] @ vectors[0]
+    best, scores, limit, lowest = np.zeros(0, np.int64), np.zeros(0), np.inf, -np.inf
+    base = query @ query + vectors[0] @ vectors[0]
     start = np.linalg.norm(query - root.center)
     queue, turn = [(start - root.radius, 0, start, root)], 1
     while queue:
@@ -65,17 +66,21 @@ def search(root: Page, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray,
             break
         reach = np.abs(distance - page.to_center)
         if page.radii is None:
-            rows = page.entries[(reach <= limit + SLACK)]
-            rows = rows[ids[rows] != own]
-            best, scores = np.append(best, ids[rows]), np.append(scores, np.rint(vectors[rows][:, :-1] @ query[:-1]))
-            if len(best) > k:
+            products = np.rint(page.centers[:, :-1] @ query[:-1])
+            rows = np.flatnonzero((reach <= limit + SLACK) & (products >= lowest))
+            rows = rows[ids[page.entries[rows]] != own]
+            if len(rows) == 0:
+                continue
+            best, scores = np.append(best, ids[page.entries[rows]]), np.append(scores, products[rows])
+            if len(best) >= k:
                 order = np.lexsort((best, -scores))[:k]
                 best, scores = best[order], scores[order]
-            if len(best) == k:
-                limit = np.sqrt(max(0.0, base - 2 * scores.min()))
+                lowest = scores[-1]
+                limit = np.sqrt(max(0.0, base - 2 * lowest))
             continue
-        for i in np.flatnonzero(reach - page.radii <= limit + SLACK):
-            to_page = np.sqrt(((query - page.centers[i]) ** 2).sum())
+        able = np.flatnonzero(reach - page.radii <= limit + SLACK)
+        to_pages = np.sqrt(((page.centers[able] - query) ** 2).sum(axis=1))
+        for i, to_page in zip(able, to_pages):
             if to_page - page.radii[i] <= limit + SLACK:
                 heapq.heappush(queue, (to_page - page.radii[i], turn, to_page, page.entries[i]))
                 turn += 1
