@@ -26,8 +26,7 @@ from footfold.sources.tables import read_table
 SHINGLE = 5
 BANDS, ROWS = 10, 4
 WORD_SLOTS = 1 << 16
-CHUNK = 2048
-PARTNERS = 4
+TILE_ROWS, TILE_BYTES = 512, 1 << 23
 
 
 def word_rarity(docs: DataFrame, text: str) -> np.ndarray:
@@ -110,84 +109,94 @@ def _signature(texts: pa.Array, rarity: np.ndarray) -> dict:
     bands = np.zeros((len(rows), BANDS), np.uint64)
     for k in range(ROWS):
         bands = mix((bands + chosen[:, k::ROWS].view(np.uint64)) * np.uint64(BASES[0]) + np.arange(BANDS, dtype=np.uint64))
-    packed, kept = [None] * len(texts), [None] * len(texts)
-    for row, values, own in zip(rows.tolist(), bands.view(np.int64), chosen.astype(np.uint32)):
-        packed[row], kept[row] = values, own.tobytes()
+    packed = [None] * len(texts)
+    for row, values in zip(rows.tolist(), bands.view(np.int64)):
+        packed[row] = values
     hashes = word_hashes(words)
     whole = [range_hashes(hashes, words.first[:-1], words.first[1:], base).view(np.int64) for base in BASES]
-    return {"_low": whole[0], "_high": whole[1], "_bands": pa.array(packed, pa.list_(pa.int64())), "_samples": pa.array(kept, pa.binary())}
+    return {"_low": whole[0], "_high": whole[1], "_bands": pa.array(packed, pa.list_(pa.int64()))}
 
 
-def _similarity(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts of each pair."""
-    (row, one, a), (row2, two, b) = (weighted_shingles(words_of(*text_bytes(x)), rarity) for x in (left, right))
-    row, value, weight = np.concatenate([row, row2]), np.concatenate([one, two]), np.concatenate([a, b])
-    order = np.lexsort((value, row))
-    row, value, weight = row[order], value[order], weight[order]
-    both = np.flatnonzero((value[1:] == value[:-1]) & (row[1:] == row[:-1]))
-    shared = np.bincount(row[both], np.minimum(weight[both], weight[both + 1]), minlength=len(left))
-    return shared / np.maximum(np.bincount(row, weight, minlength=len(left)) - shared, 1e-9)
-
+def _find_links(rarity: object, threshold: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Links among the texts of one tile, and the texts that stay apart from the bucket's first one.
 
-def _compare(pairs: DataFrame, texts: DataFrame, rarity: object, threshold: float) -> DataFrame:
-    """Pairs of ids whose texts are at least ``threshold`` alike."""
-    one = texts.select(F.col("_id").alias("one"), F.col("_text").alias("_left"))
-    two = texts.select(F.col("_id").alias("two"), F.col("_text").alias("_right"))
+    Every text marked ``_asks`` is compared in full with all others of the tile,
+    but for those that links already tie to the bucket's first text. Of all links
+    found, a spanning forest is returned. ``two`` is null for a text left apart.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "_right"):
-                alike = _similarity(part.column("_left"), part.column("_right"), rarity.value) >= threshold
-                yield part.select(["one", "two"]).filter(pa.array(alike))
-
-    found = pairs.join(two, "two").join(one, "one").select("one", "two", "_left", "_right")
-    return found.mapInArrow(run, "one long, two long")
-
-
-def _likely_partners(threshold: float) -> Callable[[pa.Table], pa.Table]:
-    """For each open text of a chunk, the few others whose samples agree most with its own."""
-    least = threshold - 4 * np.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
-
-    def find(table: pa.Table) -> pa.Table:
-        ids = table.column("_id").to_numpy()
-        drawn = np.frombuffer(b"".join(table.column("_samples").to_pylist()), np.uint32).reshape(len(ids), -1)
-        is_open = table.column("_open").to_numpy()
-        others = np.flatnonzero(~is_open)
-        one, two = [], []
-        for row in np.flatnonzero(is_open):
-            agree = (drawn[others] == drawn[row]).mean(axis=1)
-            agree[ids[others] == ids[row]] = 0
-            best = np.argsort(-agree, kind="stable")[:PARTNERS]
-            best = others[best[agree[best] >= least]]
-            one.append(np.minimum(ids[best], ids[row]))
-            two.append(np.maximum(ids[best], ids[row]))
-        empty = np.zeros(0, np.int64)
-        return pa.table({"one": np.concatenate([empty, *one]), "two": np.concatenate([empty, *two])})
+    def find(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("_id")
+        parts, count = [], 0
+        for batch in table.select(["_text"]).to_batches():
+            for part in slices(batch, "_text"):
+                row, value, weight = weighted_shingles(words_of(*text_bytes(part.column(0))), rarity.value)
+                parts.append((row + count, value, weight))
+                count += part.num_rows
+        row, value, weight = (np.concatenate(x) for x in zip(*parts))
+        codes, total = np.unique(value, return_inverse=True)[1], np.bincount(row, weight, minlength=count)
+        bounds, own = np.searchsorted(row, np.arange(count + 1)), np.zeros(len(codes))
+        ids, tied = table.column("_id").to_numpy(), table.column("_tied").to_numpy()
+        group, one, two = np.where(tied, -1, np.arange(count)), [], []
+        asking = np.flatnonzero(table.column("_asks").to_numpy())
+        for text in asking:
+            if group[text] == -1 and not tied[text]:
+                continue
+            mine = slice(bounds[text], bounds[text + 1])
+            own[codes[mine]] = weight[mine]
+            shared = np.bincount(row, np.minimum(own[codes], weight), minlength=count)
+            own[codes[mine]] = 0
+            alike = np.flatnonzero((shared > 0) & (shared >= threshold * (total + total[text] - shared)))
+            reached, at = np.unique(group[alike], return_index=True)
+            others = alike[at[reached != group[text]]]
+            one += [ids[text]] * len(others)
+            two += ids[others].tolist()
+            if len(others):
+                group[np.isin(group, reached)] = reached[0]
+        apart = ids[asking[group[asking] != -1]]
+        ends = pa.array([*two, *[None] * len(apart)], pa.int64())
+        names = ["_bucket", "one", "two"]
+        return pa.table([pa.array([key[0].as_py()] * len(ends), pa.int64()), pa.array([*one, *apart], pa.int64()), ends], names=names)
 
     return find
 
 
-def _links(members: DataFrame, drawn: DataFrame, texts: DataFrame, rarity: object, threshold: float) -> DataFrame:
-    """Links between texts that share a bucket.
+def bucket_links(members: DataFrame, texts: DataFrame, rarity: object, threshold: float, rows: int = TILE_ROWS) -> DataFrame:
+    """Links ``one``, ``two`` that connect all texts of a bucket which a chain of similar texts connects.
 
-    Each text is compared with the first one of its bucket. A text unlike it
-    then looks through the whole bucket, a chunk at a time, for the texts whose
-    samples agree most with its own, and is compared with those.
+    ``members`` has ``_bucket`` and ``_id``. Buckets are cut into tiles of about
+    ``rows`` texts and ``TILE_BYTES``. Each tile also holds the bucket's first text,
+    which ties most copies together. Only the texts of larger buckets that stay
+    apart from it in their own tile then go through the bucket's other tiles.
     """
     spark = members.sparkSession
-    groups = members.groupBy("_bucket").agg(F.min("_id").alias("one"), F.count("*").alias("_size"))
-    placed = cut_lineage(spark, members.join(groups, "_bucket"))
-    pairs = cut_lineage(spark, placed.where("_id > one").select("one", F.col("_id").alias("two")).distinct())
-    links = cut_lineage(spark, _compare(pairs, texts, rarity, threshold))
-    left = placed.where("_id > one").join(links.withColumnRenamed("two", "_id"), ["one", "_id"], "left_anti")
-    left = cut_lineage(spark, left.select("_bucket", "_id", "_size"))
-    chunks = F.ceil(F.col("_size") / CHUNK).cast("int")
-    looking = left.select("_bucket", "_id", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_chunk"), F.lit(True).alias("_open"))
-    others = placed.join(left.select("_bucket").distinct(), "_bucket", "left_semi")
-    others = others.select("_bucket", "_id", F.pmod(F.xxhash64("_id"), chunks).cast("int").alias("_chunk"), F.lit(False).alias("_open"))
-    found = looking.union(others).join(drawn, "_id").groupBy("_bucket", "_chunk").applyInArrow(_likely_partners(threshold), "one long, two long")
-    found = cut_lineage(spark, found.distinct().join(pairs, ["one", "two"], "left_anti"))
-    return links.union(cut_lineage(spark, _compare(found, texts, rarity, threshold)))
+    sized = members.join(texts.select("_id", F.octet_length("_text").alias("_bytes")), "_id")
+    marks = [F.bit_xor(F.xxhash64("_id")).alias("_mark"), F.bit_xor(F.xxhash64("_id", F.lit(1))).alias("_mark2")]
+    tiles = F.ceil(F.greatest(F.count("*") / rows, F.sum("_bytes") / TILE_BYTES)).cast("int").alias("_tiles")
+    buckets = sized.groupBy("_bucket").agg(F.min("_id").alias("_first"), F.count("*").alias("_size"), tiles, *marks)
+    buckets = buckets.groupBy("_first", "_size", "_mark", "_mark2").agg(F.min(F.struct("_bucket", "_tiles")).alias("_one"))
+    buckets = buckets.select("_one.*", "_first")  # buckets of the same texts count once
+    is_first = F.col("_id") == F.col("_first")
+    tile = F.pmod(F.xxhash64("_id"), F.col("_tiles")).cast("int")
+    placed = cut_lineage(spark, members.join(buckets, "_bucket").select("_bucket", "_id", "_tiles", is_first.alias("_tied"), tile.alias("_tile")))
+    everywhere = F.when(F.col("_tied"), F.sequence(F.lit(0), F.col("_tiles") - 1)).otherwise(F.array("_tile"))
+    near = placed.select("_bucket", "_id", "_tied", F.lit(True).alias("_asks"), F.explode(everywhere).alias("_tile"))
+    find, schema = _find_links(rarity, threshold), "_bucket long, one long, two long"
+    found = cut_lineage(spark, near.join(texts, "_id").groupBy("_bucket", "_tile").applyInArrow(find, schema))
+    links = found.where("two is not null").select("one", "two")
+    large = placed.where("_tiles > 1")
+    apart = found.where("two is null").select("_bucket", F.col("one").alias("_id")).join(large, ["_bucket", "_id"], "left_semi")
+    apart = cut_lineage(spark, apart)
+    if apart.isEmpty():
+        return links
+    parts = apart.groupBy("_bucket").agg(F.ceil(F.count("*") / rows).cast("int").alias("_parts"))
+    asking = apart.join(parts, "_bucket").join(large.select("_bucket", "_tiles").distinct(), "_bucket")
+    part = F.pmod(F.xxhash64("_id", F.lit(2)), F.col("_parts")).cast("int").alias("_part")
+    asking = asking.select("_bucket", "_id", F.lit(False).alias("_tied"), F.lit(True).alias("_asks"), part, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("_tile"))
+    others = large.join(parts, "_bucket").join(apart.withColumn("_apart", F.lit(True)), ["_bucket", "_id"], "left")
+    others = others.select("_bucket", "_id", F.col("_apart").isNull().alias("_tied"), F.lit(False).alias("_asks"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"), "_tile")
+    far = asking.unionByName(others).join(texts, "_id").groupBy("_bucket", "_part", "_tile").applyInArrow(find, schema)
+    return links.union(cut_lineage(spark, far.where("two is not null").select("one", "two")))
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -223,17 +232,16 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     rarity = spark.sparkContext.broadcast(word_rarity(docs, "_text"))
-    fields = [T.StructField("_low", T.LongType()), T.StructField("_high", T.LongType()), T.StructField("_bands", T.ArrayType(T.LongType())), T.StructField("_samples", T.BinaryType())]
+    fields = [T.StructField("_low", T.LongType()), T.StructField("_high", T.LongType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
     signed = cut_lineage(spark, with_text_columns(docs, lambda texts: _signature(texts, rarity.value), fields, "_text").drop("_text"))
     usable = signed.where("_bands is not null and _id is not null")
-    same = cut_lineage(spark, usable.groupBy("_low", "_high").agg(F.min(F.struct("_id", "_bands", "_samples")).alias("_one")).select("_low", "_high", F.col("_one._id").alias("_first"), "_one._bands", "_one._samples"))
+    same = cut_lineage(spark, usable.groupBy("_low", "_high").agg(F.min(F.struct("_id", "_bands")).alias("_one")).select("_low", "_high", F.col("_one._id").alias("_first"), "_one._bands"))
     buckets = same.select(F.col("_first").alias("_id"), F.posexplode("_bands").alias("_band", "_value"))
-    members = buckets.select("_id", F.struct("_band", "_value").alias("_bucket"))
+    members = buckets.select("_id", F.xxhash64("_band", "_value").alias("_bucket"))
     shared = members.groupBy("_bucket").agg(F.count("*").alias("_size")).where("_size > 1")
     members = cut_lineage(spark, members.join(shared, "_bucket", "left_semi"))
-    drawn = same.select(F.col("_first").alias("_id"), "_samples")
     texts = cut_lineage(spark, docs.dropDuplicates(["_id"]).join(members.select("_id").distinct(), "_id", "left_semi"))
-    joined = smallest_connected(_links(members, drawn, texts, rarity, threshold))
+    joined = smallest_connected(bucket_links(members, texts, rarity, threshold))
     classes = same.join(joined, same["_first"] == joined["id"], "left").select("_low", "_high", F.coalesce("smallest", "_first").alias("class_id"))
     alone = signed.where("_bands is null or _id is null").select(F.col("_id").alias(key), F.col("_id").alias("class_id"))
     return usable.join(classes, ["_low", "_high"]).select(F.col("_id").alias(key), "class_id").union(alone)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
 import random
@@ -140,6 +141,31 @@ def test_near_copies_share_a_class(docs, none):
     assert near_copies.near_copy_classes(none).count() == 0
 
 
+def test_links_in_a_large_bucket_match_brute_force(spark):
+    # Made-up bucket: texts drift from two bases, so many pairs lie just above or below the threshold.
+    rng = random.Random(8)
+    texts = []
+    for base in ([f"a{i}" for i in range(60)], [f"b{i}" for i in range(60)]):
+        for i in range(40):
+            words = list(base)
+            for at in rng.sample(range(60), rng.choice([0, 1, 1, 2, 3])):
+                words[at] = f"x{i}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    shingles = [{tuple(w[i : i + 5]) for i in range(56)} for w in map(str.split, texts)]
+    smallest = list(range(len(texts)))
+    for one, two in itertools.combinations(range(len(texts)), 2):
+        if len(shingles[one] & shingles[two]) >= 0.8 * len(shingles[one] | shingles[two]):
+            low, high = sorted((smallest[one], smallest[two]))
+            smallest = [low if x == high else x for x in smallest]
+    rows = spark.createDataFrame(list(enumerate(texts)), "_id long, _text string")
+    rarity = spark.sparkContext.broadcast(np.ones(near_copies.WORD_SLOTS, np.float32))
+    members = rows.select(F.lit(1).cast("long").alias("_bucket"), "_id").union(rows.where("_id < 2").select(F.lit(2).cast("long"), "_id"))
+    for size in (7, 512):
+        joined = near_copies.smallest_connected(near_copies.bucket_links(members, rows, rarity, 0.8, size))
+        assert {r["id"]: r["smallest"] for r in joined.collect()} == {i: x for i, x in enumerate(smallest) if i != x}
+
+
 def test_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.integers(-9, 9, (300, 6)), np.tile(rng.integers(-9, 9, 6), (200, 1))])
