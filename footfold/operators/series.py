@@ -68,6 +68,8 @@ def shot_windows(events: DataFrame, look_back: int = LOOK_BACK, block: int = BLO
     w = Window.partitionBy("match_id", "_blk").orderBy("index")
     ev = ev.withColumn("_npt", F.lead("possession_team").over(w))
     ev = ev.withColumn("outcome", outcome_code("_npt"))
+    # Only events shortly before a shot are in a window; the rest need no list of their own.
+    ev = ev.withColumn("_near", F.max(is_anchor(look_back)).over(w.rangeBetween(0, look_back))).where("_near")
     item = F.struct(*[F.col(c) for c in CONTEXT_FIELDS])
     ev = ev.withColumn("ctx", F.collect_list(item).over(w.rangeBetween(-look_back, 0)))
     shots = ev.where(is_anchor(look_back) & (F.col("_own") == F.col("_blk")))
