@@ -176,15 +176,20 @@ def stratified_folds(rows: DataFrame, k: int = FOLDS, seed: int | None = 24, key
 
 
 def ordered_folds(rows: DataFrame, k: int = FOLDS, key: str = "shot_id") -> DataFrame:
-    """k contiguous folds in key order: the first n mod k folds hold one row more."""
-    r = ranked(rows, [F.col(key)], prefix_bucket(F.col(key), 3))
+    """k contiguous folds in key order: the first n mod k folds hold one row more.
+
+    Rows are ranked within key ranges of about equal size, so keys that begin
+    alike still spread over all tasks.
+    """
+    placed = rows.repartitionByRange(F.col(key)).withColumn("_range", F.spark_partition_id())
+    r = ranked(cut_lineage(rows.sparkSession, placed), [F.col(key)], F.col("_range"))
     n = F.col("_total")
     q = F.floor(n / F.lit(k))
     rem = n % F.lit(k)
     rank = F.col("_rank")
     big = rem * (q + F.lit(1))
     fold = F.when(rank < big, F.floor(rank / (q + F.lit(1)))).otherwise(rem + F.floor((rank - big) / q))
-    return r.withColumn("fold", fold.cast("int")).drop("_rank", "_total")
+    return r.withColumn("fold", fold.cast("int")).drop("_rank", "_total", "_range")
 
 
 def holdout_split(rows: DataFrame, seed: int = 42, small_share: float = 0.2, key: str = "shot_id") -> DataFrame:
