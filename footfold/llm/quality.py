@@ -19,6 +19,7 @@ from footfold.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 8
+SHORT_REPEAT_WORDS = 4
 FIELDS = [T.StructField(name, T.LongType()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat")]
 FIELDS += [T.StructField(name, T.BooleanType()) for name in ("base_failed", "kept")]
 
@@ -98,13 +99,18 @@ def _duplicate_lines(data: np.ndarray, bounds: np.ndarray, words: Words) -> np.n
     return np.bincount(row[order], again, minlength=len(bounds) - 1).astype(np.int64)
 
 
+def _repeated_words(words: Words, longest: np.ndarray, least: int) -> np.ndarray:
+    """Words of each text that lie in a repeated passage of at least ``least`` words."""
+    start = np.flatnonzero(longest >= least)
+    return _sums(covered(len(longest), start, start + longest[start]), words.first)
+
+
 def measure(texts: pa.Array, min_words: int, max_base_percent: int, max_covered: float, max_longest: int) -> dict:
     data, bounds = text_bytes(texts)
     words = words_of(data, bounds)
     count = np.diff(words.first)
     longest = longest_matches(words)
-    start = np.flatnonzero(longest >= REPEAT_WORDS)
-    repeated = _sums(covered(len(longest), start, start + longest[start]), words.first)
+    repeated, short_repeated = (_repeated_words(words, longest, least) for least in (REPEAT_WORDS, SHORT_REPEAT_WORDS))
     peak = np.zeros(len(count), np.int64)
     np.maximum.at(peak, words.row, longest)
     inside = np.zeros(len(data) + 1, np.int8)
@@ -120,7 +126,7 @@ def measure(texts: pa.Array, min_words: int, max_base_percent: int, max_covered:
         "n_repeat_words": repeated,
         "longest_repeat": peak,
         "base_failed": failed,
-        "kept": ~failed & (repeated <= max_covered * count) & (peak <= max_longest),
+        "kept": ~failed & (short_repeated <= max_covered * count) & (peak <= max_longest),
     }
 
 
@@ -128,15 +134,15 @@ def quality_rules(
     docs: DataFrame,
     min_words: int = 20,
     max_base_percent: int = 30,
-    max_covered: float = 0.3,
+    max_covered: float = 0.4,
     max_longest: int = 100,
 ) -> DataFrame:
     """Add counts, the longest repeat and the verdict ``kept`` to every row of ``docs``.
 
     A text fails the base rules with fewer than ``min_words`` words or with over
     ``max_base_percent`` percent of its words in repeated 8-word passages. It is
-    kept if repeats also cover at most ``max_covered`` of its words and the
-    longest one spans at most ``max_longest`` words. Null and empty texts have
+    kept if repeats of 4 words or more also cover at most ``max_covered`` of its
+    words and the longest one spans at most ``max_longest`` words. Null and empty texts have
     no words and fail. Each row is judged alone, so repeated rows get equal
     results. Input columns named like a new one are replaced.
     """

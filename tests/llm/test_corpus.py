@@ -101,6 +101,15 @@ def test_quality_counts_match_brute_force(docs, none):
     assert quality.quality_rules(none).count() == 0
 
 
+def test_texts_of_short_repeats_are_not_kept(spark):
+    # Made-up texts: words said seven times each, the same after a clean sentence, all different words, and a short refrain.
+    said = " ".join(f"w{i} " * 7 for i in range(8))
+    clean = " ".join(f"c{i}" for i in range(60))
+    texts = [said, " ".join(clean.split()[:20]) + "\n" + said, clean, clean + " now sing it again and now sing it again"]
+    found = quality.quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r["doc_id"]: (r["base_failed"], r["kept"]) for r in found} == {0: (False, False), 1: (False, False), 2: (False, True), 3: (False, True)}
+
+
 def test_packing_holds_every_token_without_gaps(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, rows = Tokenizer.from_file(path), packing.pack(docs, path, length=256).collect()
