@@ -32,14 +32,14 @@ PLAN = "length int, first_rank long, slots long, first_sequence long, offset lon
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """Encoder for a byte-level BPE file whose merges are in id order; special tokens are ordinary text."""
+    """Encoder for a byte-level BPE file whose merges are in id order; its added tokens are never split."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printable}))}
     file = json.loads(vocabulary)
-    special = {x["content"] for x in file["added_tokens"]}
+    special = {x["content"]: x["id"] for x in file["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces_of(docs: DataFrame, vocabulary: str, text: str, length: int, with_ids: bool) -> DataFrame:
@@ -57,7 +57,7 @@ def pieces_of(docs: DataFrame, vocabulary: str, text: str, length: int, with_ids
         for batch in batches:
             rows, columns = [], [[] for _ in new]
             for row, value in enumerate(batch.column(text)):
-                ids = np.append(encode(value.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(value.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 cuts = range(len(ids) % length or length, len(ids) + 1, length)
                 for piece, end in enumerate(cuts):
                     start = max(0, end - length)

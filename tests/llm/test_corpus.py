@@ -127,6 +127,16 @@ def test_packing_holds_every_token_without_gaps(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_packing_keeps_added_tokens_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts that hold the end-of-text token, alone, in a row, between spaces, and cut short.
+    texts = ["<|endoftext|>", "one <|endoftext|> two  <|endoftext|><|endoftext|>\n three", "it's<|endoftext|>'s <|endoftext"]
+    tokenizer, rows = Tokenizer.from_file(path), packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), path).collect()
+    want = {i: tokenizer.encode(t, add_special_tokens=False).ids + [packing.END_ID] for i, t in enumerate(texts)}
+    assert want[0] == [50256, packing.END_ID]
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in rows} == want
+
+
 def test_mixture_uses_every_document_and_meets_weights(spark, none):
     sizes = [("big", 600), ("small", 60), (None, 200)]
     rows = [(f"{s}{i}", s, "word " * (i % 9 + 1)) for s, n in sizes for i in range(n)]
