@@ -6,12 +6,17 @@ is the same. Equal strings have the same smallest hash, so they lie in stretches
 of the same name, which meet in one bucket. A stretch whose name occurs once holds no
 repeat, unless it repeats itself. Of the others each distinct one enters its bucket's text once,
 with a mark if it has copies.
+
+A passage with many different surroundings gives many stretches of one name. The
+strings in those are compared one by one instead, by their hashes, which spread
+over all buckets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +28,11 @@ from footfold.llm.suffixes import common_prefixes, suffix_array
 from footfold.sources.tables import read_table
 
 INNER = 64
+# A name is crowded if more distinct stretches have it, in one block or in all.
+CROWD_IN_BLOCK = 64
+CROWD = 4096
 NAMES = "_bucket int, _block int, names binary, stretches binary"
-TEXTS = "_bucket int, _block int, stretches binary, counts binary, sent binary, texts binary"
+TEXTS = "_bucket int, _block int, stretches binary, counts binary, sent binary, texts binary, strings binary"
 NEW = [T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
 
 
@@ -74,7 +82,14 @@ class Block:
         itself = np.concatenate([empty.astype(bool), *columns[4]])[first]  # may hold a repeat on its own
         self.first, self.names = first, (names[first] & ~np.uint64(1)) | itself.astype(np.uint64)
         self.stretches = values | (copies > 1).astype(np.uint64)  # the last bit: has copies here
-        self.order = by_bucket(self.names, buckets)
+        _, name, size = np.unique(self.names >> np.uint64(1), return_inverse=True, return_counts=True)
+        by, turn = np.argsort(name, kind="stable"), np.empty(len(name), np.int64)
+        turn[by] = _ranges(np.zeros(len(size), np.int64), size)
+        self.crowded, self.buckets = size[name] > CROWD_IN_BLOCK, buckets
+        # One stretch over the limit tells the bucket that the name is crowded.
+        told = np.flatnonzero(turn <= CROWD_IN_BLOCK)
+        order, found, ends = by_bucket(self.names[told], buckets)
+        self.order = told[order], found, ends
 
     def _stretches(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         last = np.maximum(bounds[1:] - self.width + 1, bounds[:-1])
@@ -103,18 +118,41 @@ class Block:
         sizes = np.add.reduceat(again, bounds[:-1], dtype=np.int64) if len(found) else np.zeros(0, np.int64)
         return order[again], send[again], found[sizes > 0], np.append(0, np.cumsum(sizes[sizes > 0]))
 
+    def _text(self, i: int) -> np.ndarray:
+        return self.parts[self.part[i]][0][self.start[i] : self.start[i] + self.count[i] + self.width - 1]
+
+    def strings(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches with a crowded name, the distinct strings in them, and which string each of their starts begins."""
+        order, found, bounds = self.order
+        crowded = self.crowded.copy()
+        crowded[order] |= answers(replies, 1, found, bounds) & ~answers(replies, 0, found, bounds)
+        chosen = np.flatnonzero(crowded)
+        first = self.first[chosen]
+        count = self.count[first]
+        texts = np.concatenate([np.zeros(0, np.uint8), *(self._text(i) for i in first)])
+        begin = np.cumsum(count + self.width - 1) - (count + self.width - 1)
+        hashes = window_hashes(byte_values()[texts], self.width, BASES[1])[_ranges(begin, count)]
+        values, place, copies = np.unique(hashes & ~np.uint64(1), return_inverse=True, return_counts=True)
+        several = copies > 1
+        several[place[np.repeat((self.stretches[chosen] & np.uint64(1)) == 1, count)]] = True
+        return chosen, values | several.astype(np.uint64), place
+
     def send_texts(self, number: int, replies: pa.Table) -> pa.Table:
         chosen, send, found, bounds = self.shared(replies)
         rows: dict[str, list] = {"stretches": [], "counts": [], "sent": [], "texts": []}
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = chosen[a:b]
             first = self.first[own]
-            texts = [self.parts[self.part[i]][0][self.start[i] : self.start[i] + self.count[i] + self.width - 1] for i in first[send[a:b]]]
+            texts = [self._text(i) for i in first[send[a:b]]]
             rows["stretches"].append(self.stretches[own].tobytes())
             rows["counts"].append(self.count[first].astype(np.int32).tobytes())
             rows["sent"].append(send[a:b].tobytes())
             rows["texts"].append(b"".join(x.tobytes() for x in texts))
-        return message(number, found, rows)
+        _, strings, _ = self.strings(replies)
+        order, places, ends = by_bucket(strings, self.buckets)
+        packed = [strings[order[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        texts = message(number, found, rows | {"strings": [None] * len(found)})
+        return pa.concat_tables([texts, message(number, places, {name: [None] * len(places) for name in rows} | {"strings": packed})])
 
     def removed(self, replies: pa.Table) -> list[np.ndarray]:
         """For each part, which of its bytes lie in a repeated string."""
@@ -124,6 +162,13 @@ class Block:
         flags = answers(replies, 2, found, starts[bounds])
         low = np.full(len(self.stretches), -1)
         low[chosen] = starts[:-1]
+        crowded, strings, place = self.strings(replies)
+        order, found, bounds = by_bucket(strings, self.buckets)
+        again = np.zeros(len(strings), bool)
+        again[order] = answers(replies, 3, found, bounds)
+        count = self.count[self.first[crowded]]
+        low[crowded] = len(flags) + np.cumsum(count) - count
+        flags = np.append(flags, again[place])
         held = np.flatnonzero(low[self.place] >= 0)
         result = []
         for number, (data, _) in enumerate(self.parts):
@@ -135,7 +180,7 @@ class Block:
 
 
 def _shared_names(table: pa.Table) -> pa.Table:
-    """For each block, which of its stretches share their name with another, and which it should send."""
+    """For each block, which of its stretches share their name with another, which it should send, and which have a crowded name."""
     table = table.sort_by("_block")
     names, stretches = ([np.frombuffer(x, np.uint64) for x in table.column(c).to_pylist()] for c in ("names", "stretches"))
     sizes = [len(x) for x in names]
@@ -146,7 +191,22 @@ def _shared_names(table: pa.Table) -> pa.Table:
     _, first = np.unique(stretches >> np.uint64(1), return_index=True)
     send = np.zeros(len(names), bool)
     send[first] = True
-    return pa.concat_tables([answer(table, 0, again[place], sizes), answer(table, 1, send, sizes)])
+    crowded = np.bincount(place[send], minlength=len(count)) > CROWD
+    pairs, here = np.unique(place * len(sizes) + np.repeat(np.arange(len(sizes)), sizes), return_counts=True)
+    crowded[pairs[here > CROWD_IN_BLOCK] // len(sizes)] = True
+    again, crowded = (again & ~crowded)[place], crowded[place]
+    # Only shared stretches are sent, so for the others the second bit says that the name is crowded.
+    return pa.concat_tables([answer(table, 0, again, sizes), answer(table, 1, np.where(again, send, crowded), sizes)])
+
+
+def _shared_strings(table: pa.Table) -> pa.Table:
+    """For each block, which of its strings occur again, there or in another block."""
+    strings = [np.frombuffer(x, np.uint64) for x in table.column("strings").to_pylist()]
+    sizes, strings = [len(x) for x in strings], np.concatenate(strings)
+    _, place, count = np.unique(strings >> np.uint64(1), return_inverse=True, return_counts=True)
+    again = count > 1
+    again[place[(strings & np.uint64(1)) == 1]] = True
+    return answer(table, 3, again[place], sizes)
 
 
 def repeated_starts(texts: np.ndarray, count: np.ndarray, width: int) -> np.ndarray:
@@ -163,6 +223,11 @@ def repeated_starts(texts: np.ndarray, count: np.ndarray, width: int) -> np.ndar
 
 def _repeats(width: int) -> callable:
     def find(table: pa.Table) -> pa.Table:
+        alone = pc.is_valid(table.column("strings"))
+        parts = (table.filter(pc.invert(alone)), in_texts), (table.filter(alone), _shared_strings)
+        return pa.concat_tables([judge(part) for part, judge in parts if len(part)])
+
+    def in_texts(table: pa.Table) -> pa.Table:
         table = table.sort_by("_block")
         unpack = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
         stretches, count = unpack("stretches", np.uint64), np.concatenate(unpack("counts", np.int32)).astype(np.int64)

@@ -62,7 +62,7 @@ def test_passages_match_brute_force(docs, none):
     assert passages.drop_repeated_passages(none).count() == 0
 
 
-def test_repeated_strings_match_brute_force(docs, none):
+def cut_by_brute_force(docs):
     rows = [(i, t.encode()) for i, t in listed(docs)]
     starts = Counter(t[at : at + 200] for _, t in rows for at in range(len(t) - 199))
     want = []
@@ -73,11 +73,34 @@ def test_repeated_strings_match_brute_force(docs, none):
                 gone[at : at + 200] = True
         spans = int((gone[:-1] & ~np.append(False, gone[:-2])).sum()) if len(text) else 0
         want.append((i, len(text), int(gone.sum()), spans, hashlib.sha256(bytes(b for b, g in zip(text, gone) if not g)).hexdigest()))
+    return Counter(want)
+
+
+def test_repeated_strings_match_brute_force(docs, none):
+    want = cut_by_brute_force(docs)
     found = byte_repeats.drop_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
-    assert Counter(map(tuple, found)) == Counter(want)
+    assert Counter(map(tuple, found)) == want
     assert byte_repeats.drop_repeated_strings(none).count() == 0
 
 
+def test_a_passage_in_many_surroundings_is_not_sorted_in_one_task(spark):
+    # Made-up texts around one passage of 150 bytes; some share enough of their surroundings to hold a repeated string.
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, ends = letters(150), [letters(80) for _ in range(40)]
+    texts = [letters(90) + passage + (rng.choice(ends) if i % 3 == 0 else letters(80)) for i in range(900)]
+    texts += texts[:5] + [passage * 3, texts[7] + texts[7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = byte_repeats.drop_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
+    assert Counter(map(tuple, found)) == cut_by_brute_force(docs)
+
+    data = pa.table({"text": texts})
+    block = byte_repeats.Block(data, "text", 200, 1)
+    replies = byte_repeats._shared_names(block.send_names(0))
+    together = Counter((block.names[block.shared(replies)[0]] >> np.uint64(1)).tolist())
+    assert max(together.values()) <= 64
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(2)
     for _ in range(200):
