@@ -55,6 +55,7 @@ GOAL_STEP = 0.01
 BUILDUP_STEP = 0.1
 SEED = 24
 MAX_SEARCH_ROWS = 20_000
+N_TRIALS = 50
 
 
 def tree_pipeline(
@@ -381,14 +382,15 @@ def run_cross_validate(spark: SparkSession, base: str, metric: str = "auc") -> D
     return cross_validate(_train(spark, base), metric=metric)
 
 
-def run_param_search(spark: SparkSession, base: str, n_trials: int = 2) -> DataFrame:
+def run_param_search(spark: SparkSession, base: str, n_trials: int = N_TRIALS) -> DataFrame:
     """Trials of a seeded search over the goal model space, each scored by 5-fold AUC."""
     return param_search(_train(spark, base), n_trials)
 
 
-def run_best_trials(spark: SparkSession, base: str, n_trials: int = 2) -> DataFrame:
-    """Top five trials of a search, best first."""
-    return best_trials(param_search(_train(spark, base), n_trials))
+def run_best_trials(spark: SparkSession, base: str, trials_path: str | None = None) -> DataFrame:
+    """Top five trials of the stored table at ``trials_path``, best first; without one, of a new search."""
+    trials = spark.read.parquet(trials_path) if trials_path else run_param_search(spark, base)
+    return best_trials(trials)
 
 
 def run_stacked_model(spark: SparkSession, base: str) -> DataFrame:
