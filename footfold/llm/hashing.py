@@ -7,6 +7,7 @@ running sums; two hashes under different bases make a 128-bit one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 
 SPACES = (9, 10, 11, 12, 13, 32)
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+KEPT_POWERS = 1 << 20
 
 
 @dataclass
@@ -39,10 +41,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Split at ASCII white space; a word never spans two texts."""
+def words_of(data: np.ndarray, bounds: np.ndarray, separators: Iterable[int] = SPACES) -> Words:
+    """Split at separator bytes, by default ASCII white space; a word never spans two texts."""
     table = np.ones(256, bool)
-    table[list(SPACES)] = False
+    table[list(separators)] = False
     solid = np.zeros(len(data) + 2, bool)
     solid[1:-1] = table[data]
     opens, closes = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
@@ -55,9 +57,7 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(data, start, end, np.repeat(np.arange(len(bounds) - 1), np.diff(first)), first)
 
 
-@lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
     both = []
     for factor in (base, pow(base, -1, 1 << 64)):
         power = np.full(size, factor, np.uint64)
@@ -66,8 +66,17 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+@lru_cache(maxsize=len(BASES))
+def _kept_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(base, KEPT_POWERS)
+
+
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(10, int(size).bit_length()))
+    """Powers of an odd base and of its inverse, modulo 2**64: at least ``size`` of each.
+
+    Python workers live on between tasks, so only short arrays are kept.
+    """
+    return _kept_powers(base) if size <= KEPT_POWERS else _powers(base, size)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
