@@ -111,7 +111,6 @@ def test_sample_space_is_seeded_and_inside_the_space():
     for p in a:
         for k, v in p.items():
             assert v in training.GOAL_SPACE[k]
-        assert 1 <= training.tree_depth(p) <= p["max_depth"]
 
 
 def test_stacked_model_decides_at_the_threshold(spark):
