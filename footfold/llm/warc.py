@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualNullSafe, EqualTo, Filter, In, InputPartition
 
-from footfold.plans.storage import new_table_path
+from footfold.plans.storage import new_table_path, write_partitioned
 from footfold.sources.tables import read_table
 
 LINE = "\r\n"
@@ -72,7 +72,9 @@ def archive_records(pages: DataFrame, key: str = "page_id", url: str = "url", pa
     rows = pages.select(F.col(key).alias("_key"), F.col(url).cast("string").alias("_url"), body.alias("_body"))
     rows = rows.withColumn("_same", F.when(F.octet_length("_body") >= min_bytes, F.sha2("_body", 256)))
     copies = rows.where("_same is not null").groupBy("_same").agg(F.min("_key").alias("_first"), F.count("*").alias("_n"))
-    rows = rows.join(copies.where("_n > 1").drop("_n"), "_same", "left")
+    # Written first, so that Spark knows its size: pages are only shuffled if there are too many copies to broadcast.
+    copies = write_partitioned(pages.sparkSession, copies.where("_n > 1").drop("_n"), "copies")
+    rows = rows.join(copies, "_same", "left")
     again = F.col("_first").isNotNull() & ~F.col("_key").eqNullSafe(F.col("_first"))
     size = F.octet_length("_body").cast("string")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), size, F.lit(RECORD_END))
