@@ -223,9 +223,13 @@ def near_words(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def page_trees(words: DataFrame) -> dict[int, object]:
-    """Page trees by word length, fitted on at most ``SAMPLE_WORDS`` words; together at most about ``MAX_PAGES`` pages."""
+    """Page trees by word length, fitted on one word in every so many; together at most about ``MAX_PAGES`` pages.
+
+    The sample has between one and two times ``SAMPLE_WORDS`` words, or all if there are fewer.
+    """
     total = words.count()
-    sample = words.where(F.length("word") <= SAMPLE_LENGTH).select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).toPandas()["word"]
+    picked = F.pmod(F.xxhash64("word"), F.lit(max(1, total // SAMPLE_WORDS))) == 0
+    sample = words.where(picked & (F.length("word") <= SAMPLE_LENGTH)).select("word").toPandas()["word"]
     trees, page = {}, 0
     for length, same in sample.groupby(sample.str.len()):
         pages = round(min(total / PAGE_WORDS, MAX_PAGES) * len(same) / len(sample))
