@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from footfold.plans.storage import cut_lineage
 from footfold.sources.tables import read_table
@@ -42,6 +43,19 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def slow_encoder(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """Ids of a text. The fast encoder gives up on about a million blanks in a row; the slow one gives the same ids."""
+    try:
+        return encoder(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def pieces_of(docs: DataFrame, vocabulary: str, text: str, length: int, with_ids: bool) -> DataFrame:
     """Token pieces of each row, numbered among pieces of their length within the task that made them."""
     kept = [f for f in docs.schema.fields if f.name != text]
@@ -53,11 +67,11 @@ def pieces_of(docs: DataFrame, vocabulary: str, text: str, length: int, with_ids
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = encoder(shared.value).encode_to_numpy, TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
+        task, seen = TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
         for batch in batches:
             rows, columns = [], [[] for _ in new]
             for row, value in enumerate(batch.column(text)):
-                ids = np.append(encode(value.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(value.as_py() or "", shared.value), END_ID).astype("<u4")
                 cuts = range(len(ids) % length or length, len(ids) + 1, length)
                 for piece, end in enumerate(cuts):
                     start = max(0, end - length)

@@ -125,6 +125,9 @@ def fit_toxicity(examples: DataFrame, label: str, text: str = "text", max_rows:
     share = F.lit(int(max_rows / count * 2**20))
     drawn = examples.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2**20)) < share).limit(max_rows) if count > max_rows else examples
 
+    if count > max_rows and drawn.isEmpty():  # so many rows of one text that no share of the texts fits
+        drawn = examples.orderBy(F.xxhash64("text", F.monotonically_increasing_id())).limit(max_rows)
+
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()
         model = train(table.column("text").combine_chunks(), table.column("label").to_numpy())

@@ -160,6 +160,14 @@ def test_packing_keeps_added_tokens_whole(spark):
     assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in rows} == want
 
 
+def test_packing_a_million_blanks(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "one" + " " * 1_000_000 + "two"
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id int, text string"), path).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in rows]).tolist()
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_mixture_uses_every_document_and_meets_weights(spark, none):
     sizes = [("big", 600), ("small", 60), (None, 200)]
     rows = [(f"{s}{i}", s, "word " * (i % 9 + 1)) for s, n in sizes for i in range(n)]
@@ -237,6 +245,12 @@ def test_toxicity_on_held_out_texts_with_new_spellings(spark):
     assert toxicity.fit_toxicity(train.limit(0), "label").score(pa.array(["x"]))[0] == 0
 
 
+def test_toxicity_learns_from_one_text_repeated(spark):
+    same = spark.createDataFrame([("made-up text",)], "text string").select("text", F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("n"))
+    found = toxicity.fit_toxicity(same.select("text", (F.col("n") % 3 == 0).cast("int").alias("label")), "label", max_rows=900)
+    assert 0.2 < found.score(pa.array(["made-up text"]))[0] < 0.5
+
+
 def test_url_rules_and_spelling(spark):
     rows = [(i, f"http://shop{i % 7}.com/a{i}") for i in range(60)] + [(100 + i, f"http://q{i % 7}.zz.net/es/{i}") for i in range(60)]
     odd = [(200, None), (201, ""), (202, "x.com"), (203, "HTTP://WWW.Example.COM/en/?q"), (204, "http://a.example.com/en/x#y"), (205, "http://shop3.org/a5"), (206, "http://q.zz.org/es/5")]
