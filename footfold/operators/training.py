@@ -373,18 +373,19 @@ def run_sequence_model(spark: SparkSession, base: str) -> DataFrame:
     return scored
 
 
-def _train(spark: SparkSession, base: str) -> DataFrame:
+def train_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Feature rows of the training seasons."""
     return with_split(_features(spark, base)).where(F.col("split") == "train")
 
 
 def run_cross_validate(spark: SparkSession, base: str, metric: str = "auc") -> DataFrame:
     """Five-fold AUC of the goal model over the train rows, and the mean."""
-    return cross_validate(_train(spark, base), metric=metric)
+    return cross_validate(train_rows(spark, base), metric=metric)
 
 
 def run_param_search(spark: SparkSession, base: str, n_trials: int = N_TRIALS) -> DataFrame:
     """Trials of a seeded search over the goal model space, each scored by 5-fold AUC."""
-    return param_search(_train(spark, base), n_trials)
+    return param_search(train_rows(spark, base), n_trials)
 
 
 def run_best_trials(spark: SparkSession, base: str, trials_path: str | None = None) -> DataFrame:

@@ -98,7 +98,7 @@ def test_best_trials_of_a_stored_table_and_of_a_new_search(spark, tmp_path, monk
     spark.createDataFrame([(i, {"a": str(i)}, i / 10) for i in range(7)], schema).write.parquet(str(tmp_path / "trials"))
     found = training.run_best_trials(spark, "unused", str(tmp_path / "trials")).orderBy("rank").collect()
     assert [(r["rank"], r["trial"]) for r in found] == [(1, 6), (2, 5), (3, 4), (4, 3), (5, 2)]
-    monkeypatch.setattr(training, "_train", lambda spark, base: None)
+    monkeypatch.setattr(training, "train_rows", lambda spark, base: None)
     monkeypatch.setattr(training, "param_search", lambda train, n: spark.createDataFrame([(i, {}, 0.5) for i in range(n)], schema))
     assert training.run_param_search(spark, "unused").count() == 50
     assert training.run_best_trials(spark, "unused").count() == 5
