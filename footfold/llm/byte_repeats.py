@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from footfold.llm.batches import slices
 from footfold.llm.blocks import ANSWERS, answer, answers, by_bucket, in_blocks, message
 from footfold.llm.hashing import BASES, byte_values, covered, range_hashes, text_bytes, window_hashes
+from footfold.llm.names import keeps_underscored
 from footfold.llm.suffixes import common_prefixes, suffix_array
 from footfold.sources.tables import read_table
 
@@ -247,6 +248,7 @@ def _repeats(width: int) -> callable:
     return find
 
 
+@keeps_underscored
 def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 200) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans`` in place of ``text``.
 

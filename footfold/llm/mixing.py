@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfold.llm.names import keeps_underscored
 from footfold.plans.storage import cut_lineage
 from footfold.sources.tables import read_table
 
@@ -53,6 +54,7 @@ def find_exponent(totals: DataFrame, max_repeats: float, entropy: float | None)
     return high
 
 
+@keeps_underscored
 def mix_sources(
     docs: DataFrame,
     source: str = "source",

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from footfold.llm.names import keeps_underscored
 from footfold.plans.storage import cut_lineage
 from footfold.sources.tables import read_table
 
@@ -118,6 +119,7 @@ def plan_slots(counts: dict[int, int], length: int) -> list[tuple[int, int, int,
     return slots
 
 
+@keeps_underscored
 def pack(docs: DataFrame, vocabulary_path: str, text: str = "text", length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """One row per token piece of ``docs`` with its ``sequence_id`` and ``offset``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from footfold.llm.batches import slices
 from footfold.llm.blocks import ANSWERS, answer, answers, by_bucket, in_blocks, message
 from footfold.llm.hashing import BASES, byte_values, covered, range_hashes, text_bytes, window_hashes, words_of
+from footfold.llm.names import keeps_underscored
 from footfold.sources.tables import read_table
 
 # Period and positions of a difference cover: every shift modulo the period is a difference of two positions.
@@ -172,6 +173,7 @@ def _kept_texts(block: Block, removed: np.ndarray) -> tuple[pa.Array, np.ndarray
     return texts, np.diff(block.first), gone[block.first[1:]] - gone[block.first[:-1]]
 
 
+@keeps_underscored
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and columns ``n_words`` and ``n_removed``.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfold.llm.names import keeps_underscored
 from footfold.plans.storage import cut_lineage
 from footfold.sources.tables import read_table
 
@@ -78,6 +79,7 @@ def character_models(texts: DataFrame) -> DataFrame:
         known = counts.select(F.col("gram").alias("less"), chance["good"].alias("good_less"), chance["bad"].alias("bad_less"))
 
 
+@keeps_underscored
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES, false_blocks: float = 0.01) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``spelling`` and ``verdict``.
 
