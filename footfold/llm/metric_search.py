@@ -24,6 +24,8 @@ from footfold.sources.tables import read_table
 TREE_ROWS = 8192
 PAGE = 512
 SLACK = 1e-6
+EXACT = 2.0**52  # below this, sums of products of whole numbers are exact in doubles
+LARGEST = 2**62
 
 
 @dataclass
@@ -54,20 +56,33 @@ def build(vectors: np.ndarray, rows: np.ndarray) -> Page:
     return Page(center, distance.max(), pages, centers, radii, np.linalg.norm(centers - center, axis=1))
 
 
-def search(root: Page, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the ``k`` best rows but ``own``; ties go to smaller ids."""
-    best, scores, limit, lowest = np.zeros(0, np.int64), np.zeros(0), np.inf, -np.inf
+def whole_products(points: np.ndarray, query: np.ndarray, about: np.ndarray) -> np.ndarray:
+    """Exact inner products of 64-bit numbers; those that ``about`` (in doubles) puts beyond ``LARGEST`` are set to it."""
+    return np.where(np.abs(about) < LARGEST, points @ query, np.clip(about, -LARGEST, LARGEST).astype(np.int64))
+
+
+def search(
+    root: Page, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int, whole: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the ``k`` best rows but ``own``; ties go to smaller ids.
+
+    For numbers too large for doubles, ``whole`` has the vectors and the query as 64-bit ones.
+    """
+    best, scores, limit, lowest = np.zeros(0, np.int64), np.zeros(0, np.int64 if whole else float), np.inf, -np.inf
+    slack = SLACK * np.sqrt(vectors[0] @ vectors[0]) if whole else SLACK
     base = query @ query + vectors[0] @ vectors[0]
     start = np.linalg.norm(query - root.center)
     queue, turn = [(start - root.radius, 0, start, root)], 1
     while queue:
         least, _, distance, page = heapq.heappop(queue)
-        if least > limit + SLACK:
+        if least > limit + slack:
             break
         reach = np.abs(distance - page.to_center)
         if page.radii is None:
             products = np.rint(page.centers[:, :-1] @ query[:-1])
-            rows = np.flatnonzero((reach <= limit + SLACK) & (products >= lowest))
+            if whole:
+                products = whole_products(whole[0][page.entries], whole[1], products)
+            rows = np.flatnonzero((reach <= limit + slack) & (products >= lowest))
             rows = rows[ids[page.entries[rows]] != own]
             if len(rows) == 0:
                 continue
@@ -78,10 +93,10 @@ def search(root: Page, vectors: np.ndarray, ids: np.ndarray, query: np.ndarray,
                 lowest = scores[-1]
                 limit = np.sqrt(max(0.0, base - 2 * lowest))
             continue
-        able = np.flatnonzero(reach - page.radii <= limit + SLACK)
+        able = np.flatnonzero(reach - page.radii <= limit + slack)
         to_pages = np.sqrt(((page.centers[able] - query) ** 2).sum(axis=1))
         for i, to_page in zip(able, to_pages):
-            if to_page - page.radii[i] <= limit + SLACK:
+            if to_page - page.radii[i] <= limit + slack:
                 heapq.heappush(queue, (to_page - page.radii[i], turn, to_page, page.entries[i]))
                 turn += 1
     return best, scores
@@ -93,7 +108,7 @@ def _packed(group: str) -> callable:
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("_id").combine_chunks()
         flat = table.column("_vector").combine_chunks().flatten().to_numpy()
-        return pa.table({group: table.column(group)[:1], f"{group}_ids": [table.column("_id").to_numpy().tobytes()], f"{group}_values": [flat.astype(np.int32).tobytes()]})
+        return pa.table({group: table.column(group)[:1], f"{group}_ids": [table.column("_id").to_numpy().tobytes()], f"{group}_values": [flat.astype(np.int64).tobytes()]})
 
     return pack
 
@@ -104,12 +119,13 @@ def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id", vect
     ``vector`` is an array of whole numbers, of one length in all rows. Rows with
     a null key, a null vector or a null component take no part. Queries are the
     rows for which ``is_query`` holds; each is compared with all rows of other
-    keys. Ties go to smaller keys. Repeated query rows are answered once.
+    keys. Ties go to smaller keys. Repeated query rows are answered once. Scores
+    are exact up to 2**62 either way; larger ones count as that.
     """
     spark = vectors.sparkSession
     usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull()))
-    usable = cut_lineage(spark, usable.select(F.col(key).cast("long").alias("_id"), F.col(vector).cast("array<int>").alias("_vector"), is_query.alias("_query")))
-    longest = F.aggregate("_vector", F.lit(0).cast("long"), lambda total, x: total + x.cast("long") * x)
+    usable = cut_lineage(spark, usable.select(F.col(key).cast("long").alias("_id"), F.col(vector).cast("array<long>").alias("_vector"), is_query.alias("_query")))
+    longest = F.aggregate("_vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     counted = usable.agg(F.count("*").alias("rows"), F.count_if("_query").alias("queries"), F.max(longest).alias("longest")).collect()[0]
     trees, blocks = (max(1, -(-counted[c] // TREE_ROWS)) for c in ("rows", "queries"))
     part = lambda many: F.pmod(F.xxhash64("_id", "_vector"), F.lit(many)).cast("int")
@@ -123,12 +139,12 @@ def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id", vect
         for batch in batches:
             for row in batch.to_pylist():
                 ids, queries = (np.frombuffer(row[f"{name}_ids"], np.int64) for name in ("tree", "block"))
-                points = np.frombuffer(row["tree_values"], np.int32).reshape(len(ids), -1).astype(float)
-                points = np.column_stack([points, np.sqrt(square - (points**2).sum(axis=1))])
-                asks = np.frombuffer(row["block_values"], np.int32).reshape(len(queries), -1).astype(float)
+                stored, asks = (np.frombuffer(row[f"{name}_values"], np.int64).reshape(count, -1) for name, count in (("tree", len(ids)), ("block", len(queries))))
+                points = stored.astype(float)
+                points = np.column_stack([points, np.sqrt(np.maximum(square - (points**2).sum(axis=1), 0))])
                 root = build(points, np.arange(len(ids)))
                 for number, (own, ask) in enumerate(zip(queries, asks)):
-                    best, scores = search(root, points, ids, np.append(ask, 0), own, k)
+                    best, scores = search(root, points, ids, np.append(ask, 0.0), own, k, (stored, ask) if square >= EXACT else None)
                     same = [np.full(len(best), x) for x in (own, row["block"], number)]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, same), pa.array(best), pa.array(scores.astype(np.int64))], names=["query_id", "block", "number", key, "score"])
 
@@ -143,5 +159,5 @@ def run_top_products(spark: SparkSession, base: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
     embeddings = read_table(spark, base, "embeddings")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int")))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
     return top_products(embeddings.select("vec_id", steps.alias("vector")), F.col("vec_id") % 20 == 0)

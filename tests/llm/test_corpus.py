@@ -231,6 +231,19 @@ def test_inner_products_match_brute_force(spark):
     assert metric_search.top_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_large_numbers_have_exact_inner_products(spark):
+    # Made-up vectors: a few are far longer than the others, and their products differ in the last digits.
+    rng = random.Random(1)
+    rows = [(i, [rng.randint(-9, 9) for _ in range(4)]) for i in range(60)]
+    rows += [(100 + i, [64 * 10**9 // (i + 1), i, 3, -(10**8)]) for i in range(3)] + [(200 + i, [2**29 + i % 2, 2**29 - i, 1, i]) for i in range(5)]
+    found = metric_search.top_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.lit(True), k=4).collect()
+    want = []
+    for i, x in rows:
+        scores = [(-max(-(2**62), min(2**62, sum(a * b for a, b in zip(x, y)))), j) for j, y in rows if j != i]
+        want += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(sorted(scores)[:4])]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_toxicity_on_held_out_texts_with_new_spellings(spark):
     rng = random.Random(6)
     plain = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(80)]
