@@ -22,32 +22,39 @@ TYPES = {
     "array": ["ARRAY"],
 }
 KEYS = ["conv_id", "call_id"]
+LONGEST = 2**31 - 1  # steps around a circle would grow for ever
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
     """For each call, how many calls must come before it in a chain: ``conv_id, call_id, level``.
 
-    A call waits for the calls in ``uses`` that exist in its conversation. Each
-    pass places the calls that wait for none of the rest. Calls that wait for one
-    another in a circle, or for such calls, get no row.
+    A call waits for the calls in ``uses`` that exist in its conversation. Calls
+    that wait for one another in a circle, or for such calls, get no row.
+
+    Each step ``far`` leads from a call to one that it waits for; the step to null
+    gives the level known so far. In every round a step over a call that itself
+    waits for at most one more is replaced by that call's own steps, so rounds grow
+    with the logarithm of a plain chain's length. Steps never become more. A round
+    that ends none has only circles left.
     """
     spark = calls.sparkSession
-    nodes = cut_lineage(spark, calls.groupBy(*KEYS).agg(F.min(F.lit(0)).alias("level")))
+    nodes = calls.select(*KEYS).distinct()
     needs = calls.select(*KEYS, F.explode("uses").alias("needed")).where("needed is not null").distinct()
-    exists = nodes.select("conv_id", F.col("call_id").alias("needed"))
-    needs = cut_lineage(spark, needs.join(exists, ["conv_id", "needed"]))
-    placed, level = cut_lineage(spark, nodes.join(needs, KEYS, "left_anti")), 0
-    last = placed
-    while not needs.isEmpty():
-        done = last.select("conv_id", F.col("call_id").alias("needed"))
-        waiting = needs.select(*KEYS).distinct()
-        needs = cut_lineage(spark, needs.join(done, ["conv_id", "needed"], "left_anti"))
-        level += 1
-        last = cut_lineage(spark, waiting.join(needs, KEYS, "left_anti").withColumn("level", F.lit(level)))
-        if last.isEmpty():
-            break
-        placed = placed.union(last)
-    return placed
+    needs = needs.join(nodes.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
+    own = nodes.withColumns({"needed": F.lit(None).cast("string"), "far": F.lit(0).cast("long")})
+    steps = cut_lineage(spark, own.unionByName(needs.withColumn("far", F.lit(1).cast("long"))))
+    left, before = steps.where("needed is not null").count(), None
+    while left and left != before:
+        ends = steps.groupBy("conv_id", F.col("call_id").alias("needed")).agg(F.count("needed").alias("_open"), F.collect_list(F.struct("needed", "far")).alias("_next"))
+        ends = ends.where("_open < 2")
+        ahead = steps.where("needed is not null").join(ends, ["conv_id", "needed"], "left")
+        further = F.transform("_next", lambda n: F.struct(n["needed"].alias("needed"), F.least(n["far"] + F.col("far"), F.lit(LONGEST)).alias("far")))
+        moved = ahead.select(*KEYS, F.explode(F.coalesce(further, F.array(F.struct("needed", "far")))).alias("_step")).select(*KEYS, "_step.*")
+        steps = steps.where("needed is null").unionByName(moved).groupBy(*KEYS, "needed").agg(F.max("far").alias("far"))
+        steps = cut_lineage(spark, steps)
+        left, before = steps.where("needed is not null").count(), left
+    waiting = steps.where("needed is not null").select(*KEYS)
+    return steps.where("needed is null").join(waiting, KEYS, "left_anti").select(*KEYS, F.col("far").cast("int").alias("level"))
 
 
 def _faults(parameters: str, values: str) -> str:
