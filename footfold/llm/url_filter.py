@@ -8,7 +8,7 @@ log-likelihoods under both, against a limit set on URLs kept out of the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfold.llm.names import keeps_underscored
@@ -18,6 +18,7 @@ from footfold.sources.tables import read_table
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ORDER = 5
 ALPHABET = 128.0
+STEPS = 4096
 # (verdict, host, path prefix)
 RULES = (
     ("allow", "com", "/"),
@@ -79,12 +80,26 @@ def character_models(texts: DataFrame) -> DataFrame:
         known = counts.select(F.col("gram").alias("less"), chance["good"].alias("good_less"), chance["bad"].alias("bad_less"))
 
 
+def blocking_limit(scored: DataFrame, share: float) -> float:
+    """The highest multiple of 1 / ``STEPS`` with at most ``share`` of the accepted URLs under it; 0 without any.
+
+    ``scored`` has ``spelling`` and how many URLs with it were ``allowed``. They are
+    counted by step first; the steps are few, since mean log-ratios have a small range.
+    """
+    step = F.floor(F.col("spelling") * STEPS).alias("step")
+    counts = scored.where("allowed > 0").groupBy(step).agg(F.sum("allowed").alias("n"))
+    up_to = Window.orderBy("step")
+    counts = counts.select("step", F.sum("n").over(up_to).alias("reached"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    first = counts.where(F.col("reached") > share * F.col("all")).agg(F.min("step")).collect()[0][0]
+    return (first or 0) / STEPS
+
+
 @keeps_underscored
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES, false_blocks: float = 0.01) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``spelling`` and ``verdict``.
 
     The longest fitting rule decides. Other URLs are blocked if their ``spelling``
-    (mean log-ratio per character) lies under the limit that would block
+    (mean log-ratio per character) lies under the limit that would block at most
     ``false_blocks`` of the accepted URLs kept out of the counts. Without such
     URLs the limit is 0. Null URLs have an empty host and path and are judged as
     such. Input columns named like a new one are replaced.
@@ -101,8 +116,8 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str,
     counted = texts.select("text", *(F.when(F.col("held_out"), 0).otherwise(F.col(a)).alias(b) for a, b in (("allowed", "good"), ("blocked", "bad"))))
     scored = _grams(texts.select("text"), ORDER).join(character_models(counted), "gram").groupBy("text").agg(F.avg("ratio").alias("spelling"))
     scored = cut_lineage(spark, texts.join(scored, "text"))
-    limit = scored.where("held_out and allowed > 0").agg(F.percentile("spelling", F.lit(false_blocks), F.col("allowed"))).collect()[0][0]
-    by_model = F.when(F.col("spelling") < F.lit(limit or 0.0), "block").otherwise("allow")
+    limit = blocking_limit(scored.where("held_out"), false_blocks)
+    by_model = F.when(F.col("spelling") < F.lit(limit), "block").otherwise("allow")
     judged = pages.join(scored.select(F.col("text").alias("_text"), "spelling"), "_text")
     return judged.withColumn("verdict", F.coalesce("_ruled", by_model)).drop("_text", "_ruled")
 
