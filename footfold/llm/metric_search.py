@@ -79,14 +79,15 @@ def search(
             break
         reach = np.abs(distance - page.to_center)
         if page.radii is None:
-            products = np.rint(page.centers[:, :-1] @ query[:-1])
+            near = reach <= limit + slack  # the others need no product
+            entries, points = (page.entries, page.centers) if near.all() else (page.entries[near], page.centers[near])
+            products = np.rint(points[:, :-1] @ query[:-1])
             if whole:
-                products = whole_products(whole[0][page.entries], whole[1], products)
-            rows = np.flatnonzero((reach <= limit + slack) & (products >= lowest))
-            rows = rows[ids[page.entries[rows]] != own]
+                products = whole_products(whole[0][entries], whole[1], products)
+            rows = np.flatnonzero((products >= lowest) & (ids[entries] != own))
             if len(rows) == 0:
                 continue
-            best, scores = np.append(best, ids[page.entries[rows]]), np.append(scores, products[rows])
+            best, scores = np.append(best, ids[entries[rows]]), np.append(scores, products[rows])
             if len(best) >= k:
                 order = np.lexsort((best, -scores))[:k]
                 best, scores = best[order], scores[order]
