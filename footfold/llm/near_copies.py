@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from footfold.llm.batches import slices, with_text_columns
 from footfold.llm.hashing import BASES, Words, mix, range_hashes, text_bytes, window_hashes, word_hashes, words_of
-from footfold.plans.storage import cut_lineage
+from footfold.plans.storage import cut_lineage, write_partitioned
 from footfold.sources.tables import read_table
 
 SHINGLE = 5
@@ -221,30 +221,50 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def classes_of_rows(rows: DataFrame, threshold: float) -> DataFrame:
+    """For each row of a written table with ``_row``, ``_id`` and ``_text``: ``_row``, ``_id`` and its class's ``_best``.
+
+    ``_row`` differs from row to row. ``_best`` is the ``_id`` and ``_row`` of the
+    row with the smallest id in the class; rows without an id come last.
+    """
+    spark = rows.sparkSession
+    rarity = spark.sparkContext.broadcast(word_rarity(rows, "_text"))
+    fields = [T.StructField("_low", T.LongType()), T.StructField("_high", T.LongType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
+    signed = with_text_columns(rows.select("_row", "_id", "_text"), lambda texts: _signature(texts, rarity.value), fields, "_text")
+    signed = cut_lineage(spark, signed.drop("_text"))
+    usable = signed.where("_bands is not null")
+    rank = F.struct(F.col("_id").isNull().alias("_none"), "_id", "_row")
+    same = usable.groupBy("_low", "_high").agg(F.min(F.struct("_row", "_bands")).alias("_one"), F.min(rank).alias("_best"))
+    same = cut_lineage(spark, same.select("_low", "_high", "_one.*", "_best"))
+    buckets = same.select(F.col("_row").alias("_id"), F.posexplode("_bands").alias("_band", "_value"))
+    members = buckets.select("_id", F.xxhash64("_band", "_value").alias("_bucket"))
+    shared = members.groupBy("_bucket").agg(F.count("*").alias("_size")).where("_size > 1")
+    members = cut_lineage(spark, members.join(shared, "_bucket", "left_semi"))
+    texts = rows.select(F.col("_row").alias("_id"), "_text").join(members.select("_id").distinct(), "_id", "left_semi")
+    joined = smallest_connected(bucket_links(members, cut_lineage(spark, texts), rarity, threshold))
+    linked = same.join(joined, same["_row"] == joined["id"]).select("_low", "_high", "_best", "smallest")
+    # A class's first text has no row in ``joined``.
+    heads = same.join(joined.select(F.col("smallest").alias("_row")).distinct(), "_row").select("_low", "_high", "_best", F.col("_row").alias("smallest"))
+    linked = linked.union(heads)
+    best = linked.groupBy("smallest").agg(F.min("_best").alias("_class_best"))
+    linked = linked.join(best, "smallest").select("_low", "_high", "_class_best")
+    classes = same.join(linked, ["_low", "_high"], "left").select("_low", "_high", F.coalesce("_class_best", "_best").alias("_best"))
+    alone = signed.where("_bands is null").select("_row", "_id", rank.alias("_best"))
+    return usable.join(classes, ["_low", "_high"]).select("_row", "_id", "_best").union(alone)
+
+
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: its ``key`` and ``class_id``, the smallest key among its near copies.
 
     Two texts are near copies if the weighted Jaccard similarity of their
     five-word shingles is ``threshold`` or more; a class also joins texts linked
     through others. Texts with equal words are always of one class. Null texts
-    and texts without words stand alone. A null key gets a null class.
+    and texts without words stand alone. Rows of one key with different texts
+    are compared each by its own text. The class is null if no row of it has a key.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
-    rarity = spark.sparkContext.broadcast(word_rarity(docs, "_text"))
-    fields = [T.StructField("_low", T.LongType()), T.StructField("_high", T.LongType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
-    signed = cut_lineage(spark, with_text_columns(docs, lambda texts: _signature(texts, rarity.value), fields, "_text").drop("_text"))
-    usable = signed.where("_bands is not null and _id is not null")
-    same = cut_lineage(spark, usable.groupBy("_low", "_high").agg(F.min(F.struct("_id", "_bands")).alias("_one")).select("_low", "_high", F.col("_one._id").alias("_first"), "_one._bands"))
-    buckets = same.select(F.col("_first").alias("_id"), F.posexplode("_bands").alias("_band", "_value"))
-    members = buckets.select("_id", F.xxhash64("_band", "_value").alias("_bucket"))
-    shared = members.groupBy("_bucket").agg(F.count("*").alias("_size")).where("_size > 1")
-    members = cut_lineage(spark, members.join(shared, "_bucket", "left_semi"))
-    texts = cut_lineage(spark, docs.dropDuplicates(["_id"]).join(members.select("_id").distinct(), "_id", "left_semi"))
-    joined = smallest_connected(bucket_links(members, texts, rarity, threshold))
-    classes = same.join(joined, same["_first"] == joined["id"], "left").select("_low", "_high", F.coalesce("smallest", "_first").alias("class_id"))
-    alone = signed.where("_bands is null or _id is null").select(F.col("_id").alias(key), F.col("_id").alias("class_id"))
-    return usable.join(classes, ["_low", "_high"]).select(F.col("_id").alias(key), "class_id").union(alone)
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
+    rows = write_partitioned(docs.sparkSession, rows, "near-copy-texts")
+    return classes_of_rows(rows, threshold).select(F.col("_id").alias(key), F.col("_best._id").alias("class_id"))
 
 
 def run_near_copies(spark: SparkSession, base: str) -> DataFrame:
@@ -253,7 +273,14 @@ def run_near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pipeline stage: the document with the smallest id of each class of near copies."""
-    classes = near_copy_classes(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Pipeline stage: of each class of near copies, the row with the smallest id.
+
+    That holds for repeated rows and for rows without an id too; of equal ids any one row stays.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    docs = write_partitioned(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    classes = classes_of_rows(docs.select(F.col(row).alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text")), 0.8)
+    copies = classes.where("_row <> _best._row").select(F.col("_row").alias(row))
+    return docs.join(copies, row, "left_anti").drop(row)

@@ -191,6 +191,49 @@ def test_near_copies_share_a_class(docs, none):
     assert near_copies.near_copy_classes(none).count() == 0
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    # Made-up texts: id 5 has two texts, each with a copy elsewhere; one copy has no id.
+    rng = random.Random(5)
+    one, two, three, other = (" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=90)) for _ in range(4))
+    rows = [(5, one), (5, two), (7, two + " end"), (3, one + " end"), (None, three), (None, three), (9, three), (8, other), (8, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_row", F.lit("mine"))
+    found = near_copies.near_copy_classes(docs).collect()
+    order = lambda pair: tuple((x is None, x) for x in pair)
+    assert sorted(map(tuple, found), key=order) == sorted([(5, 3), (5, 5), (7, 5), (3, 3), (None, 9), (None, 9), (9, 9), (8, 8), (8, 8), (None, None)], key=order)
+    kept = near_copies.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=order) == sorted([(3, one + " end"), (5, two), (9, three), (8, other), (None, None)], key=order)
+
+
+def test_most_similar_pairs_are_found(spark):
+    # Made-up texts: each base has a copy with one to ten changed words, so similarities lie on both sides of 0.8.
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    texts = []
+    for i in range(300):
+        base = rng.choices(words, k=150)
+        copy = list(base)
+        for at in rng.sample(range(150), 1 + i % 10):
+            copy[at] = rng.choice(words)
+        texts += [" ".join(base), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(w for t in texts for w in set(t.split()))
+    rare = {w: 1 + np.log((1 + len(texts)) / (1 + n)) for w, n in seen.items()}
+
+    def weights(text):
+        split = text.split()
+        return Counter({s: n * sum(rare[w] for w in s) for s, n in Counter(zip(*(split[k:] for k in range(5)))).items()})
+
+    alike = []
+    for i in range(0, len(texts), 2):
+        one, two = weights(texts[i]), weights(texts[i + 1])
+        alike.append(sum((one & two).values()) / sum((one | two).values()))
+    classes = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(docs).collect()}
+    found = np.array([classes[i] == classes[i + 1] for i in range(0, len(texts), 2)])
+    alike = np.array(alike)
+    assert found[alike >= 0.81].mean() >= 0.95 and not found[alike < 0.79].any()
+
+
 def test_links_in_a_large_bucket_match_brute_force(spark):
     # Made-up bucket: texts drift from two bases, so many pairs lie just above or below the threshold.
     rng = random.Random(8)
@@ -275,6 +318,17 @@ def test_url_rules_and_spelling(spark):
     assert found[205]["spelling"] > found[206]["spelling"] and found[206]["verdict"] == "block"
 
 
+def test_blocking_limit_matches_sorted_scores(spark):
+    rng = random.Random(2)
+    rows = [(rng.gauss(0.5, 1), rng.choice([0, 1, 1, 5])) for _ in range(500)]
+    scored = spark.createDataFrame(rows, "spelling double, allowed long")
+    for share in (0.0, 0.01, 0.3):
+        limit = url_filter.blocking_limit(scored, share)
+        under = lambda x: sum(n for s, n in rows if s < x) / sum(n for _, n in rows)
+        assert under(limit) <= share < under(limit + 1 / url_filter.STEPS)
+    assert url_filter.blocking_limit(scored.limit(0), 0.01) == 0
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: one uses another's result, two wait for each other, one repeats an id.
     calls = [
@@ -301,3 +355,28 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found[1, "a", 1]["message"] == '{"arguments":{"x":1.5,"y":2},"id":"a","result":"3","tool":"add"}'
     assert json.loads(found[1, "b", 2]["message"])["result"] is None
     assert found[1, "c", 3]["faults"] == ["missing y", "type of x", "unknown z"]
+
+
+def test_call_levels_match_brute_force(spark, monkeypatch):
+    # Made-up calls: a long chain, a ladder with two uses a call, a circle with a tail, and random uses.
+    rng = random.Random(3)
+    uses = {(1, f"c{i}"): [f"c{i - 1}"] for i in range(300)} | {(2, f"c{i}"): [f"c{i - 1}", f"c{i - 2}"] for i in range(9)}
+    uses |= {(3, "a"): ["b"], (3, "b"): ["a"], (3, "c"): ["a", "d"], (3, "d"): None, (3, "e"): ["e"], (3, "f"): ["c"]}
+    uses |= {(4, f"c{i}"): [f"c{rng.randrange(i)}" for _ in range(rng.randrange(4))] + [None] if i else [] for i in range(40)}
+    want = {}
+    while True:
+        new = {}
+        for (conv, call), used in uses.items():
+            needed = [(conv, u) for u in used or [] if (conv, u) in uses]
+            if (conv, call) not in want and all(n in want for n in needed):
+                new[conv, call] = 1 + max((want[n] for n in needed), default=-1)
+        if not new:
+            break
+        want |= new
+    rounds = []
+    cut = tool_calls.cut_lineage
+    monkeypatch.setattr(tool_calls, "cut_lineage", lambda *a: rounds.append(1) or cut(*a))
+    calls = spark.createDataFrame([(*k, u) for k, u in uses.items()], "conv_id long, call_id string, uses array<string>")
+    found = tool_calls.call_levels(calls).collect()
+    assert {(r["conv_id"], r["call_id"]): r["level"] for r in found} == want and len(found) == len(want)
+    assert len(rounds) <= 16
