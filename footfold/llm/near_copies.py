@@ -242,13 +242,9 @@ def classes_of_rows(rows: DataFrame, threshold: float) -> DataFrame:
     members = cut_lineage(spark, members.join(shared, "_bucket", "left_semi"))
     texts = rows.select(F.col("_row").alias("_id"), "_text").join(members.select("_id").distinct(), "_id", "left_semi")
     joined = smallest_connected(bucket_links(members, cut_lineage(spark, texts), rarity, threshold))
-    linked = same.join(joined, same["_row"] == joined["id"]).select("_low", "_high", "_best", "smallest")
-    # A class's first text has no row in ``joined``.
-    heads = same.join(joined.select(F.col("smallest").alias("_row")).distinct(), "_row").select("_low", "_high", "_best", F.col("_row").alias("smallest"))
-    linked = linked.union(heads)
-    best = linked.groupBy("smallest").agg(F.min("_best").alias("_class_best"))
-    linked = linked.join(best, "smallest").select("_low", "_high", "_class_best")
-    classes = same.join(linked, ["_low", "_high"], "left").select("_low", "_high", F.coalesce("_class_best", "_best").alias("_best"))
+    grouped = same.join(joined, same["_row"] == joined["id"], "left").select("_low", "_high", "_best", F.coalesce("smallest", "_row").alias("_group"))
+    best = grouped.groupBy("_group").agg(F.min("_best").alias("_best"))
+    classes = grouped.drop("_best").join(best, "_group").select("_low", "_high", "_best")
     alone = signed.where("_bands is null").select("_row", "_id", rank.alias("_best"))
     return usable.join(classes, ["_low", "_high"]).select("_row", "_id", "_best").union(alone)
 
