@@ -67,3 +67,15 @@ def test_late_merge_ends_at_the_series_of_all_rows(spark, sf0001):
     pairs = got.select("shot_id", "match_id")
     assert got.count() == want.count() > 0
     assert pairs.exceptAll(want).count() == 0
+
+
+def test_merge_leaves_no_working_copies(spark):
+    root = f"{tempfile.mkdtemp()}/tables"
+    m = spark.createDataFrame([(1, "s")], "match_id long, season string")
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    rows = spark.createDataFrame([("e", "1", "1", "Pass", "f", "2020")], COLUMNS)
+    touched = match_tables.upsert_events(spark, rows, root, "a")
+    match_tables.rebuild(spark, root, "rows", m, touched, lambda events: events.select("match_id", "id"))
+    assert set(os.listdir(folder)) == before
+    assert match_tables.stored(spark, root, "rows").count() == 1
