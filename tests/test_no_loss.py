@@ -37,6 +37,16 @@ def test_file_after_a_part_full_batch_is_read(spark):
     assert sorted(r["file_path"] for r in spark.read.parquet(f"{root}/log").collect()) == ["", "f0", "f1", "f2", "f3", "unlisted"]
 
 
+def test_many_batches_need_few_passes(spark):
+    files = spark.createDataFrame([(f"f{i}", 1, f"2020-01-0{7 - i}", "id,match_id,index") for i in range(6)], "file_path string, match_id long, delivered_at string, header string")
+    rows = spark.createDataFrame([(f"e{i}", "1", str(i), f"f{i}", "2020") for i in range(6)], "id string, match_id string, index string, source_file string, ingested_at string")
+    root, template = f"{tempfile.mkdtemp()}/job", ["id", "match_id", "index"]
+    assert ingest.incremental_ingest(spark, rows, files, template, root, 1) == 6
+    assert {(r["file_path"], r["batch"]) for r in spark.read.parquet(f"{root}/log").collect()} == {(f"f{i}", 5 - i) for i in range(6)}
+    assert sorted(name for name in os.listdir(f"{root}/delta") if "=" in name) == ["batch=0", "batch=1", "batch=2", "batch=4"]
+    assert spark.read.parquet(f"{root}/events").where("is_row").count() == 6
+
+
 def test_encoders_keep_rows_of_every_season(spark, sf001):
     base = tempfile.mkdtemp()
     os.symlink(f"{sf001}/match_events.parquet", f"{base}/match_events.parquet")
