@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from footfold.operators import prep, training
-from footfold.operators.boosting import boosted_scores
+from footfold.operators.boosting import boosted_scores, fit_trees
 from footfold.operators.events import distinct_values
 from footfold.sources import ingest
 
@@ -98,3 +98,12 @@ def test_search_scores_every_trial(spark):
     trials = training.param_search(train, 2, k=3).toPandas()
     assert sorted(trials["trial"]) == [0, 1]
     assert trials["value"].between(0.8, 1).all()
+
+
+def test_boosted_fit_does_not_depend_on_row_order():
+    random = np.random.default_rng(3)
+    x = random.random((400, 6))
+    y = (x[:, 0] * x[:, 1] + random.random(400) / 4 > 0.4).astype(int)
+    order = random.permutation(400)
+    fits = [fit_trees(x[rows], y[rows], x, 30, 0.1, 8, 6, 0.5, 2, 3.0) for rows in (np.arange(400), order)]
+    assert fits[0][0] == fits[1][0] and (fits[0][1] == fits[1][1]).all()
