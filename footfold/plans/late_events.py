@@ -18,9 +18,11 @@ def merge_rows(spark: SparkSession, rows: DataFrame, m: DataFrame, root: str, me
     these rows; it is 0 where they are not ``late``.
     """
     touched = upsert_events(spark, rows, root, merge)
-    ids = rows.where(F.lit(late)).select(F.col("id").alias("_late")).distinct()
+    ids = rows.select(F.col("id").alias("_late")).distinct()
 
     def build(events: DataFrame) -> DataFrame:
+        if not late:
+            return action_series(events).withColumn("n_late", F.lit(0))
         window = shot_windows(events).select("shot_id", F.explode("ctx.id").alias("_id"))
         counts = window.join(ids, window["_id"] == ids["_late"], "left_semi")
         counts = counts.groupBy("shot_id").agg(F.count("*").cast("int").alias("_n"))

@@ -79,3 +79,15 @@ def test_merge_leaves_no_working_copies(spark):
     match_tables.rebuild(spark, root, "rows", m, touched, lambda events: events.select("match_id", "id"))
     assert set(os.listdir(folder)) == before
     assert match_tables.stored(spark, root, "rows").count() == 1
+
+
+def test_merge_leaves_stored_events_where_they_are(spark):
+    root = f"{tempfile.mkdtemp()}/tables"
+
+    def files() -> set[str]:
+        return {os.path.join(path, n) for path, _, names in os.walk(f"{root}/events") for n in names if n.startswith("part-")}
+
+    match_tables.upsert_events(spark, spark.createDataFrame([("e", "1", "1", "Pass", "f", "2020")], COLUMNS), root, "a")
+    before = files()
+    match_tables.upsert_events(spark, spark.createDataFrame([("g", "1", "2", "Pass", "f", "2021")], COLUMNS), root, "b")
+    assert before and before < files()
