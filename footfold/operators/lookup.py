@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfold.operators.events import latest_version, typed_events_full
+from footfold.operators.events import latest_version
 from footfold.operators.features import feature_table
-from footfold.operators.series import action_series, series_wide, shot_anchors, shot_windows
+from footfold.operators.series import action_series, events_of, series_of, series_wide, shot_anchors, shot_windows
 from footfold.sources.tables import PLAYERS, matches, raw_events, read_table
 
 
@@ -62,7 +62,7 @@ def run_last_name(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, base: str) -> DataFrame:
-    return series_wide(action_series(typed_events_full(raw_events(spark, base), matches(spark, base))))
+    return series_wide(series_of(spark, base))
 
 
 def _first_match(spark: SparkSession, base: str) -> tuple[str, int, str]:
@@ -88,13 +88,13 @@ def run_match_lookup(spark: SparkSession, base: str, season: str | None = None,
 def row_retention(spark: SparkSession, base: str) -> DataFrame:
     """Row counts through the cleaning steps, computed as one aggregation per step."""
     raw = raw_events(spark, base)
-    ev = typed_events_full(raw, matches(spark, base))
-    windows = shot_windows(ev)
-    series = action_series(ev)
+    ev, tasks = events_of(spark, base)
+    windows = shot_windows(ev, tasks=tasks)
+    series = action_series(ev, tasks=tasks)
     feats = feature_table(series)
     steps = [
         ("raw_rows", raw.select(F.count("*").alias("rows"))),
-        ("events", latest_version(raw).select(F.count("*").alias("rows"))),
+        ("events", latest_version(raw, tasks=tasks).select(F.count("*").alias("rows"))),
         ("shots", shot_anchors(ev).select(F.count("*").alias("rows"))),
         ("context_rows", windows.select(F.coalesce(F.sum(F.size("ctx")), F.lit(0)).cast("bigint").alias("rows"))),
         ("series", series.select(F.count("*").alias("rows"))),
@@ -120,16 +120,16 @@ WHERE m.season = :season
 """
 
 
-def season_sql(spark: SparkSession, events: DataFrame, m: DataFrame, season: str) -> DataFrame:
+def season_sql(spark: SparkSession, events: DataFrame, m: DataFrame, season: str, tasks: int = 0) -> DataFrame:
     """Shot-context rows of one season, written in SQL over registered views."""
     from footfold.operators.series import shot_context
 
-    shot_context(events).createOrReplaceTempView("shot_context")
+    shot_context(events, tasks=tasks).createOrReplaceTempView("shot_context")
     m.select("match_id", "season").createOrReplaceTempView("season_matches")
     return spark.sql(SEASON_SQL, args={"season": season})
 
 
 def run_season_sql(spark: SparkSession, base: str, season: str = "2019/2020") -> DataFrame:
     """Shot-context rows of one season (a parameter), via SQL on temp views."""
-    ev = typed_events_full(raw_events(spark, base), matches(spark, base))
-    return season_sql(spark, ev, matches(spark, base), season)
+    ev, tasks = events_of(spark, base)
+    return season_sql(spark, ev, matches(spark, base), season, tasks)

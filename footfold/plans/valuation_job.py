@@ -14,13 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfold.operators.events import typed_events_full
 from footfold.operators.features import feature_table
-from footfold.operators.series import ACTIONS_TYPE, action_series
+from footfold.operators.series import ACTIONS_TYPE, action_series, events_of
 from footfold.operators.trees import feature_shap_arrays, load_goal_model
 from footfold.operators.valuation import actor_frame, scored_series, valued_actions
 from footfold.plans.storage import new_table_path, write_partitioned
-from footfold.sources.tables import matches, raw_events
 
 
 def season_ratings(actor: DataFrame) -> DataFrame:
@@ -41,13 +39,11 @@ def season_ratings(actor: DataFrame) -> DataFrame:
 def run_season_player_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Raw events to each player's season rating, writing every stage's table."""
     root = new_table_path(spark, "valuation")
-    events = write_partitioned(
-        spark, typed_events_full(raw_events(spark, base), matches(spark, base)), "events", ["season"],
-        path=f"{root}/events",
-    )
+    typed, tasks = events_of(spark, base)
+    events = write_partitioned(spark, typed, "events", ["season"], path=f"{root}/events")
     series = write_partitioned(
         spark,
-        action_series(events).select(
+        action_series(events, tasks=tasks).select(
             "shot_id", "match_id", "season", "xg", F.col("actions").cast(ACTIONS_TYPE).alias("actions")
         ),
         "series",

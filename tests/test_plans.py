@@ -1,8 +1,14 @@
-"""The plan of the step that every query over events shares."""
+"""The plans of the steps that every query over events shares."""
 
 from __future__ import annotations
 
-from footfold.operators.events import RAW_INPUTS, latest_version
+import re
+
+import pytest
+
+from footfold.operators import events
+from footfold.operators.events import RAW_INPUTS, latest_version, run_action_outcome
+from footfold.operators.series import series_of
 
 
 def test_scanned_rows_are_not_sorted_before_they_are_dealt_by_id(spark, sf0001):
@@ -10,3 +16,13 @@ def test_scanned_rows_are_not_sorted_before_they_are_dealt_by_id(spark, sf0001):
     plan = latest_version(rows)._jdf.queryExecution().executedPlan().toString()
     before_exchange = plan[plan.rindex("Exchange hashpartitioning(id") :]
     assert "Sort" not in before_exchange and "WindowGroupLimit" not in before_exchange
+
+
+@pytest.mark.parametrize("run", [series_of, run_action_outcome])
+def test_sorts_of_all_events_get_as_many_tasks_as_their_number_asks_for(spark, sf0001, monkeypatch, run):
+    rows = spark.read.parquet(f"{sf0001}/match_events.parquet").count()
+    monkeypatch.setattr(events, "TASK_ROWS", rows // 30)
+    plan = run(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for keys in (r"id#\d+", r"match_id#\d+L, _blk#\d+L"):
+        tasks = [int(n) for n in re.findall(rf"Exchange hashpartitioning\({keys}, (\d+)\), REPARTITION_BY_NUM", plan)]
+        assert tasks and min(tasks) >= 30
