@@ -107,3 +107,18 @@ def test_boosted_fit_does_not_depend_on_row_order():
     order = random.permutation(400)
     fits = [fit_trees(x[rows], y[rows], x, 30, 0.1, 8, 6, 0.5, 2, 3.0) for rows in (np.arange(400), order)]
     assert fits[0][0] == fits[1][0] and (fits[0][1] == fits[1][1]).all()
+
+
+def test_rows_that_count_several_times_fit_like_repeated_rows():
+    random = np.random.default_rng(4)
+    x, times = random.random((300, 5)), random.integers(1, 9, 300)
+    y = (x[:, 0] + random.random(300) / 2 > 0.9).astype(int)
+    repeated = fit_trees(np.repeat(x, times, axis=0), np.repeat(y, times), x, 20, 0.1, 16, 6, 0.0, 2, 3.0)
+    counted = fit_trees(x, y, x, 20, 0.1, 16, 6, 0.0, 2, 3.0, times=times)
+    assert counted[0] == repeated[0] and (counted[1] == repeated[1]).all()
+
+
+def test_every_fit_has_a_task_of_its_own_and_the_longest_start_first(spark):
+    groups = training.fit_groups(spark.range(10), [1, 9, 4], 2).select("fit", F.spark_partition_id().alias("at"))
+    counts = {(r["at"], r["fit"]): r["count"] for r in groups.groupBy("at", "fit").count().collect()}
+    assert counts == {(0, 2): 10, (1, 3): 10, (2, 4): 10, (3, 5): 10, (4, 0): 10, (5, 1): 10}
