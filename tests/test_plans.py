@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from footfold.functions.outcomes import OUTCOME_INPUTS, outcome_codes
 from footfold.operators import events
 from footfold.operators.events import RAW_INPUTS, latest_version, run_action_outcome
 from footfold.operators.series import series_of
@@ -26,3 +28,12 @@ def test_sorts_of_all_events_get_as_many_tasks_as_their_number_asks_for(spark, s
     for keys in (r"id#\d+", r"match_id#\d+L, _blk#\d+L"):
         tasks = [int(n) for n in re.findall(rf"Exchange hashpartitioning\({keys}, (\d+)\), REPARTITION_BY_NUM", plan)]
         assert tasks and min(tasks) >= 30
+
+
+def test_only_outcomes_that_need_the_next_event_carry_a_team(spark):
+    types = ["Duel", "Block", "50/50", "Pass", "Shot", "Carry", "Goal Keeper", "Interception", "Offside", None]
+    unset = {c: F.lit(None).cast("string") for c in OUTCOME_INPUTS}
+    rows = spark.createDataFrame([(t, "A", "B") for t in types], "type string, team string, possession_team string")
+    found = {r["type"]: r["c"] for r in rows.withColumns(unset).select("type", outcome_codes().alias("c")).collect()}
+    assert {t: c["ball"] for t, c in found.items() if c["ball"]} == {"Duel": "A", "Block": "A", "50/50": "B"}
+    assert {t for t, c in found.items() if c["kept"] != c["lost"]} == {"Duel", "Block", "50/50"}
