@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfold.functions.outcomes import OUTCOME_INPUTS, outcome_codes
 from footfold.operators import events
 from footfold.operators.events import RAW_INPUTS, latest_version, run_action_outcome
-from footfold.operators.series import series_of
+from footfold.operators.series import run_attack_frame, series_of
 
 
 def test_scanned_rows_are_not_sorted_before_they_are_dealt_by_id(spark, sf0001):
@@ -30,6 +30,12 @@ def test_sorts_of_all_events_get_as_many_tasks_as_their_number_asks_for(spark, s
         assert tasks and min(tasks) >= 30
 
 
+@pytest.mark.parametrize("run", [series_of, run_attack_frame])
+def test_only_shots_are_joined_with_their_matches(spark, sf0001, run):
+    plan = run(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1 and plan.index("Join") < plan.index("Window")
+
+
 def test_only_outcomes_that_need_the_next_event_carry_a_team(spark):
     types = ["Duel", "Block", "50/50", "Pass", "Shot", "Carry", "Goal Keeper", "Interception", "Offside", None]
     unset = {c: F.lit(None).cast("string") for c in OUTCOME_INPUTS}
